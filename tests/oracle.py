@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -62,6 +63,8 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], rt
 def _eq(p, q) -> bool:
     if p is None or q is None:
         return p is None and q is None
+    if isinstance(p, (dt.date, pd.Timestamp)) and isinstance(q, (dt.date, pd.Timestamp)):
+        return pd.Timestamp(p) == pd.Timestamp(q)
     try:
         if isinstance(p, (int, float, np.integer, np.floating)) and isinstance(q, (int, float, np.integer, np.floating)):
             return float(p) == float(q)
