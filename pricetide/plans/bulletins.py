@@ -363,3 +363,15 @@ SELECT product_name, city_name, report_date, count(*) AS n_rows,
 FROM wholesale_prices
 WHERE product_name IS NOT NULL AND city_name IS NOT NULL AND report_date IS NOT NULL
 GROUP BY product_name, city_name, report_date HAVING count(*) > 1"""
+INGEST_BULLETINS_SQL = LOAD_SUMMARY_SQL.replace(
+    """SELECT f.file_name, p.parsed::INT AS parsed, (p.parsed - p.skipped - p.rejected)::INT AS loaded,
+       p.skipped::INT AS skipped, p.rejected::INT AS rejected,
+       CASE WHEN p.parsed IS NULL THEN 'failed' WHEN p.rejected > 0 THEN 'completed_with_errors'
+            ELSE 'success' END AS status,
+       p.first_error""",
+    """SELECT f.file_name,
+       CASE WHEN p.parsed IS NULL THEN 'failed' WHEN p.rejected > 0 THEN 'completed_with_errors'
+            ELSE 'success' END AS status,
+       (p.parsed - p.skipped - p.rejected)::INT AS row_count, p.skipped::INT AS skipped,
+       p.rejected::INT AS rejected, p.parsed IS NOT NULL AS archived""",
+)
