@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetide.session import materialise
+
 RSI_PERIOD = 14
 SHORT_SMA = 10
 LONG_SMA = 30
@@ -51,8 +53,11 @@ def number_series(df: DataFrame, by: Sequence[str], order: str, block: Column) -
     """
     by = list(by)
     keyed = df.where(" AND ".join(f"`{k}` IS NOT NULL" for k in by)) if by else df
-    blocked = keyed.withColumn("_blk", block)
-    counts = blocked.groupBy(*by, "_blk").agg(F.count(F.lit(1)).alias("_cnt"))
+    in_block = Window.partitionBy(*by, "_blk").orderBy(order)
+    # One shuffle: number rows inside each (series, block).  Block sizes come
+    # from that same output, so its exchange is reused rather than recomputed.
+    ranked = keyed.withColumn("_blk", block).withColumn("_rn", F.row_number().over(in_block))
+    counts = ranked.groupBy(*by, "_blk").agg(F.max("_rn").alias("_cnt"))
     series = Window.partitionBy(*by)
     before = series.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
@@ -61,11 +66,8 @@ def number_series(df: DataFrame, by: Sequence[str], order: str, block: Column) -
         F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"),
         F.sum("_cnt").over(series).alias("_n"),
     )
-    in_block = Window.partitionBy(*by, "_blk").orderBy(order)
-    numbered = blocked.join(offsets, [*by, "_blk"])
-    return numbered.withColumn("_pos", F.col("_off") + F.row_number().over(in_block) - 1).drop(
-        "_off", "_blk"
-    )
+    numbered = ranked.join(offsets, [*by, "_blk"], "left")
+    return numbered.withColumn("_pos", F.col("_off") + F.col("_rn") - 1).drop("_off", "_blk", "_rn")
 
 
 def _with_halo(numbered: DataFrame) -> DataFrame:
@@ -159,9 +161,17 @@ def hourly_block(order: str, hours: int = CHUNK_ROWS) -> Column:
 
 def indicator_table(bars: DataFrame, by: Sequence[str] = ("symbol",), order: str = "open_time",
                     block: Column | None = None) -> DataFrame:
-    """Every bar with ``_pos``, ``_n`` and the four indicator columns."""
+    """Every bar with ``_pos``, ``_n`` and the four indicator columns.
+
+    Numbering and the RSI carry each read their input twice, and Catalyst
+    prunes those branches differently, so their exchanges are not shared.  The
+    bars and the numbered bars are therefore checkpointed (in the session's
+    shared checkpoint folder): each branch rereads a small table instead of
+    recomputing it from trades or downloads.
+    """
     block = hourly_block(order) if block is None else block
-    return compute_indicators(number_series(bars, by, order, block), by)
+    numbered = materialise(number_series(materialise(bars), by, order, block))
+    return compute_indicators(numbered, by)
 
 
 def trend_features(bars: DataFrame, by: Sequence[str] = ("symbol",), order: str = "open_time",

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.scalars import audit_time
 from pricetide.operators import bulletins as Bu
 from pricetide.operators import merge as Mg
-from pricetide.session import work_dir
+from pricetide.session import materialise, work_dir
 from pricetide.sources import tables as Tb
 from pricetide.sources.store import TableStore, move_file
 
@@ -72,7 +72,7 @@ def list_new_bulletin_files(spark: SparkSession, folder: str, retry_failed: bool
 def _new_parsed(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     files = list_new_bulletin_files(spark, folder)
     cells = _cells(spark, folder).join(files.select("file_name"), "file_name", "left_semi")
-    return files, Bu.parse_bulletins(cells, keep_text=True)
+    return files, materialise(Bu.parse_bulletins(cells, keep_text=True))
 
 
 def _outcomes(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -156,7 +156,9 @@ def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame,
     store.commit(LOG_TABLE, claimed, {"step": "claim"})
     # 2. Parse and decide every row.
     stored = store.read(PRICE_TABLE)
-    parsed = Bu.parse_bulletins(cells.join(files.select("file_name"), "file_name", "left_semi"), keep_text=True)
+    parsed = materialise(
+        Bu.parse_bulletins(cells.join(files.select("file_name"), "file_name", "left_semi"), keep_text=True)
+    )
     if "modified_at" in precedence:
         parsed = parsed.join(files.select(F.col("file_name").alias("source_file"), "modified_at"), "source_file")
     outcomes = _materialise(

@@ -55,3 +55,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialise(df):
+    """Checkpoint ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan reads the same intermediate result several times and
+    Catalyst would otherwise recompute it for each reader.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
