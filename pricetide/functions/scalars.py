@@ -47,10 +47,10 @@ def epoch_ms_to_timestamp(c: Column | str) -> Column:
     return F.timestamp_millis(col_(c))
 
 
-def hour_start(ts: Column | str) -> Column:
-    """Start of the UTC hour holding ``ts``."""
+def hour_start(ts: Column | str, hours: int = 1) -> Column:
+    """Start of the UTC hour (or ``hours``-hour span since the epoch) holding ``ts``."""
     micros = F.unix_micros(col_(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR * hours)))
 
 
 def is_plain_decimal(text: Column | str) -> Column:

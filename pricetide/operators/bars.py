@@ -15,7 +15,7 @@ from pricetide.functions.scalars import decimal_text_to_double, epoch_ms_to_time
 BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
-def trade_bars(trades: DataFrame) -> DataFrame:
+def trade_bars(trades: DataFrame, hours: int = 1) -> DataFrame:
     """Hourly OHLCV bars per symbol from trades, each trade_id counted once.
 
     Copies of a trade differ only in ``received_at``; the hour is set by
@@ -24,12 +24,13 @@ def trade_bars(trades: DataFrame) -> DataFrame:
     none); ``n_trades`` counts distinct trades.
 
     Two aggregations: the first removes repeated deliveries keyed by
-    ``(symbol, hour, trade_id)`` (balanced whatever the skew), the second folds
+    ``(symbol, bar, trade_id)`` (balanced whatever the skew), the second folds
     the surviving trades into bars with partial aggregation before its shuffle.
+    ``hours`` sets the bar length (bars start at multiples of it since the epoch).
     """
     once = (
         trades.select("symbol", "trade_id", "trade_time", "price", "quantity")
-        .withColumn("open_time", hour_start("trade_time"))
+        .withColumn("open_time", hour_start("trade_time", hours))
         .groupBy("symbol", "open_time", "trade_id")
         .agg(
             F.any_value("trade_time").alias("trade_time"),

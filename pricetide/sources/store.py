@@ -116,6 +116,10 @@ class TableStore:
         reader = self.spark.read
         if name in self.schemas:
             reader = reader.schema(self.schemas[name])
+        elif path.startswith(self.root + "/"):
+            recorded = self.meta(name).get("schema")
+            if recorded:
+                reader = reader.schema(T.StructType.fromJson(json.loads(recorded)))
         return reader.parquet(path)
 
     def meta(self, name: str) -> dict:
@@ -124,27 +128,30 @@ class TableStore:
             return {}
         return json.loads(read_text(self.spark, f"{self.root}/{name}/{versions[-1]}/{COMMIT_MARKER}"))
 
-    def commit(self, name: str, df: DataFrame, meta: dict | None = None) -> str:
+    def commit(self, name: str, df: DataFrame, meta: dict | None = None,
+               partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next snapshot of ``name`` and mark it committed."""
         versions = self._versions(name)
         number = int(versions[-1][1:]) + 1 if versions else 1
         path = f"{self.root}/{name}/v{number:06d}"
-        df.write.mode("overwrite").parquet(path)
-        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps(meta or {}, default=str))
+        df.write.mode("overwrite").partitionBy(*(partition_by or [])).parquet(path)
+        marker = {**(meta or {}), "schema": df.schema.json()}
+        write_text(self.spark, f"{path}/{COMMIT_MARKER}", json.dumps(marker, default=str))
         return path
 
-    def append(self, name: str, df: DataFrame, meta: dict | None = None) -> str:
+    def append(self, name: str, df: DataFrame, meta: dict | None = None,
+               partition_by: list[str] | None = None) -> str:
         """Add rows to a table.  A table still on its read-only seed is first copied."""
         path = self.current_path(name)
         if path is None or not path.startswith(self.root + "/"):
             base = self.read(name).unionByName(df) if path is not None else df
-            return self.commit(name, base, meta)
-        df.write.mode("append").parquet(path)
+            return self.commit(name, base, meta, partition_by)
+        df.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
         return path
 
-    def create_if_absent(self, name: str, schema: T.StructType) -> bool:
+    def create_if_absent(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> bool:
         """Create an empty table when it does not exist; True when created."""
         if self.exists(name):
             return False
-        self.commit(name, self.spark.createDataFrame([], schema), {"created": True})
+        self.commit(name, self.spark.createDataFrame([], schema), {"created": True}, partition_by)
         return True

@@ -112,3 +112,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def scan_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None,
+               where: str | None = None) -> DataFrame:
+    """Chosen columns of a stored table under a predicate; both reach the Parquet scan."""
+    df = read_table(spark, folder, name)
+    if where:
+        df = df.where(where)
+    return df.select(*columns) if columns else df

@@ -51,33 +51,40 @@ def _done(store: TableStore, table: str, batch_id: int) -> bool:
 TRADES_SEEN, TRADE_BARS = "trades_seen", "trade_bars"
 
 
+def _utc_day(ts: str):
+    """Whole days since the epoch (UTC), independent of the session time zone."""
+    return F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int")
+
+
 def stream_trade_bars(spark: SparkSession, trades: DataFrame, store_root: str, checkpoint: str) -> DataFrame:
     """Maintain hourly bars from a trade stream; returns the bar table after the stream caught up.
 
     Each micro-batch adds its not-yet-seen trades to a de-duplicated trade
-    table and recomputes only the (symbol, hour) bars it touches, so a trade
-    arriving days late still lands in its own hour and copies count once.
+    table partitioned by trade day, and recomputes only the (symbol, hour) bars
+    it touches.  Both lookups join on the day, so dynamic partition pruning
+    reads only the days a micro-batch touches; a trade arriving days late
+    still lands in its own hour and copies count once.
     """
     store = TableStore(spark, store_root)
-    store.create_if_absent(TRADES_SEEN, Tb.TRADES)
+    seen_schema = spark.createDataFrame([], Tb.TRADES).withColumn("day", F.lit(0)).schema
+    store.create_if_absent(TRADES_SEEN, seen_schema, partition_by=["day"])
     store.create_if_absent(TRADE_BARS, B.trade_bars(spark.createDataFrame([], Tb.TRADES)).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _done(store, TRADE_BARS, batch_id):
             return
-        batch = batch.persist()
+        batch = batch.withColumn("day", _utc_day("trade_time")).persist()
         seen = store.read(TRADES_SEEN)
         fresh = batch.dropDuplicates(["trade_id"]).join(
-            Mg.stored_key_hits(seen, batch, ["trade_id"]), "trade_id", "left_anti"
+            Mg.stored_key_hits(seen, batch, ["day", "trade_id"]), ["day", "trade_id"], "left_anti"
         )
-        store.append(TRADES_SEEN, fresh)
-        touched = batch.select("symbol", hour_start("trade_time").alias("open_time")).distinct()
-        trades = store.read(TRADES_SEEN)
-        hours = trades.withColumn("open_time", hour_start("trade_time")).join(
-            touched, ["symbol", "open_time"], "left_semi"
-        ).drop("open_time")
+        store.append(TRADES_SEEN, fresh.select(*seen_schema.fieldNames()), partition_by=["day"])
+        touched = batch.select("day", "symbol", hour_start("trade_time").alias("open_time")).distinct()
+        hours = store.read(TRADES_SEEN).withColumn("open_time", hour_start("trade_time")).join(
+            touched, ["day", "symbol", "open_time"], "left_semi"
+        ).drop("open_time", "day")
         rebuilt = B.trade_bars(hours)
-        kept = store.read(TRADE_BARS).join(touched, ["symbol", "open_time"], "left_anti")
+        kept = store.read(TRADE_BARS).join(touched.drop("day"), ["symbol", "open_time"], "left_anti")
         store.commit(TRADE_BARS, kept.unionByName(rebuilt), {MICRO_BATCH: batch_id})
         batch.unpersist()
 
