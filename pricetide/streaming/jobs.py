@@ -132,7 +132,8 @@ def stream_trend_features(spark: SparkSession, klines: DataFrame, store_root: st
 BULLETIN_RESULTS = "bulletin_results"
 
 
-def stream_bulletins(spark: SparkSession, listings: DataFrame, cells: DataFrame, input_folder: str,
+def stream_bulletins(spark: SparkSession, listings: DataFrame,
+                     cells: DataFrame | Callable[[DataFrame], DataFrame], input_folder: str,
                      store_root: str, checkpoint: str, now: dt.datetime,
                      landing_dir: str | None = None, archive_dir: str | None = None) -> DataFrame:
     """Load bulletin files as their listings arrive, each file exactly once.
@@ -140,6 +141,9 @@ def stream_bulletins(spark: SparkSession, listings: DataFrame, cells: DataFrame,
     Files of one micro-batch are decided as if loaded one at a time in order
     of (modified_at, file_name); files already logged are never read; a replay
     after a restart finishes files left in processing without inserting twice.
+    ``cells`` is a cell table, or a function decoding the cells of a listing
+    (e.g. :func:`pricetide.sources.landed.decode_listed_files` over a
+    :func:`~pricetide.sources.landed.landing_stream`).
     """
     store = TableStore(spark, store_root, seed=input_folder, schemas=Tb.SCHEMAS)
     Pb.ensure_bulletin_tables(store)
@@ -153,8 +157,10 @@ def stream_bulletins(spark: SparkSession, listings: DataFrame, cells: DataFrame,
         xls = batch.where(F.col("file_name").endswith(".xls"))
         unfinished = xls.join(log.where(F.col("status") == "processing").select("file_name"), "file_name", "left_semi")
         files = Mg.new_files(xls, log).unionByName(unfinished)
+        batch_cells = cells(files) if callable(cells) else cells
         result = Pb.load_bulletin_files(
-            spark, files, cells, store, now, landing_dir, archive_dir,
+            spark, files.drop("path") if "path" in files.columns else files, batch_cells, store, now,
+            landing_dir, archive_dir,
             precedence=("modified_at", "source_file"), sequential=True, count_from_table=True,
         )
         earlier = store.read(BULLETIN_RESULTS).join(result.select("file_name"), "file_name", "left_anti")

@@ -67,3 +67,39 @@ def test_price_feed_stream_equals_resume_job(spark, sf0001):
     cols = ["id", "product_code", "product_name", "city_name", "capture_date", "average_price"]
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(
         map(tuple, want.select(*cols).collect()), key=str)
+
+
+def test_bulletin_stream_over_a_landing_folder(spark):
+    from pricetide.sources import landed
+    from test_bulletin_load import GRID, TITLE
+
+    base = tempfile.mkdtemp(prefix="landing-stream-")
+    landing, archive, store, inputs = (os.path.join(base, d) for d in ("landing", "archive", "store", "in"))
+    os.makedirs(landing)
+    spark.createDataFrame([], Tb.INGESTION_LOG).write.parquet(f"{inputs}/ingestion_log.parquet")
+    spark.createDataFrame([], Tb.WHOLESALE_PRICES).write.parquet(f"{inputs}/wholesale_prices.parquet")
+
+    def export(name, grid):
+        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+            for row in grid:
+                fh.write(",".join("" if v is None else f'"{v}"' for v in row) + "\n")
+
+    export("a.xls", GRID)
+    with open(os.path.join(landing, "b.xls"), "wb") as fh:
+        fh.write(b"\x00 made-up bytes that are not a sheet")
+    export("c.tmp", [[TITLE]])
+    now = dt.datetime(2024, 3, 6)
+    ckpt = os.path.join(base, "_ck")
+
+    def run():
+        listings = landed.landing_stream(spark, landing)
+        return jobs.stream_bulletins(spark, listings, lambda files: landed.decode_listed_files(spark, files),
+                                     inputs, store, ckpt, now, landing, archive)
+
+    first = {r.file_name: r.status for r in run().collect()}
+    assert first == {"a.xls": "completed_with_errors", "b.xls": "failed"}
+    export("d.xls", GRID[:-1])
+    second = {r.file_name: (r.status, r.row_count) for r in run().collect()}
+    assert second["d.xls"] == ("success", 0)
+    assert sorted(os.listdir(archive)) == ["a.xls", "d.xls"]
+    assert sorted(os.listdir(landing)) == ["b.xls", "c.tmp"]
