@@ -233,7 +233,7 @@ def resume_bulletin_ingestion(spark: SparkSession, folder: str, retry_failed: bo
     return resume_bulletin_ingestion_job(spark, folder, work_dir(spark, "bulletin-resume"), _now(), retry_failed)
 
 
-# --- reference SQL (DuckDB) for the deterministic bulletin jobs ----------------------
+# --- expected results of the deterministic bulletin jobs, as DuckDB SQL ----------------------
 
 _SHEET_CTES = """
 cols AS (

@@ -138,7 +138,7 @@ def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- expected results as DuckDB SQL ---------------------------------------------------------
 
 _NORMALISED_CTE = """
 base AS (

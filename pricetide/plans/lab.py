@@ -157,7 +157,7 @@ def predict_lab_samples(spark: SparkSession, folder: str, runs: DataFrame) -> Da
     return samples.select("sample_id", "lot_id").join(scored, "sample_id", "left")
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------
+# --- expected results as DuckDB SQL -------------------------------------------------------------
 
 QUALITY_GATE_SQL = """
 WITH agg AS (

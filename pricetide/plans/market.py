@@ -114,7 +114,7 @@ def features_json_handoff(spark: SparkSession, folder: str) -> DataFrame:
     return S.read_json_lines(spark, path, S.TREND_FEATURES)
 
 
-# Reference SQL (DuckDB) for the deterministic market jobs, over the raw tables.
+# Expected results of the deterministic market jobs, as DuckDB SQL over the raw tables.
 
 HOURLY_BARS_FROM_TRADES_SQL = """
 WITH once AS (

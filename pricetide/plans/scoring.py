@@ -86,7 +86,7 @@ def score_trend_requests_job(spark: SparkSession, input_folder: str, runs: DataF
     return responses
 
 
-# --- reference SQL (DuckDB) --------------------------------------------------------------
+# --- expected results as DuckDB SQL --------------------------------------------------------------
 
 _PARSED_CTE = """
 parsed AS (

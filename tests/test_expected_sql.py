@@ -1,4 +1,4 @@
-"""Every deterministic query against its DuckDB reference SQL, on sf0.01 and on the odd tables."""
+"""Every deterministic query against its DuckDB SQL stating the expected result, on sf0.01 and on the odd tables."""
 
 from __future__ import annotations
 
@@ -56,6 +56,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,key", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_root, scale, job, sql, key):
+def test_matches_expected_sql(spark, data_root, scale, job, sql, key):
     folder = os.path.join(data_root, scale)
     assert_same(spark_frame(job(spark, folder)), duck(folder, sql), key, rtol=1e-7, atol=1e-7)

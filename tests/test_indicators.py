@@ -22,7 +22,7 @@ def bars_frame(spark, closes, symbol="X", start=dt.datetime(2024, 1, 1), step_ho
 
 
 def sequential(closes):
-    """Reference values computed row by row, the textbook way."""
+    """Expected values computed row by row, the textbook way."""
     n = len(closes)
     out = []
     g = l_ = None
