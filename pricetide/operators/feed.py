@@ -165,12 +165,14 @@ def number_inserts(inserts: DataFrame, start: Column) -> DataFrame:
     return numbered.withColumn("id", (start + F.col("_pos") + 1).cast("bigint")).drop("_pos", "_n", "_order")
 
 
-def upsert(target: DataFrame, rows: DataFrame, run_time: Column) -> DataFrame:
+def upsert(target: DataFrame, rows: DataFrame, run_time: Column, start_id: Column | None = None) -> DataFrame:
     """The table after applying the valid batches in ``rows`` in batch order.
 
     A matching complete key overwrites product_name and average_price, even
     with NULL, keeps its id and sets created_at to ``run_time``; other rows are
-    inserted with new ids above every existing id.  Nothing is deleted.
+    inserted with new ids above ``start_id`` (default: every id in ``target``).
+    Nothing is deleted.  ``target`` may be just the part of the table whose
+    capture months the batches touch, since keys include the capture date.
     """
     keyed = rows.where(_key_complete())
     latest = keyed.groupBy(*KEY).agg(
@@ -185,12 +187,19 @@ def upsert(target: DataFrame, rows: DataFrame, run_time: Column) -> DataFrame:
         F.when(F.col("_hit"), run_time).otherwise(F.col("created_at")).alias("created_at"),
     )
     untouched = target.where(~_key_complete())
-    inserts = number_inserts(planned_inserts(target, rows), max_id(target)).select(
+    start = max_id(target) if start_id is None else start_id
+    inserts = number_inserts(planned_inserts(target, rows), start).select(
         "id", *KEY, "product_name", "average_price", run_time.alias("created_at")
     )
     return updated.unionByName(untouched.select(*updated.columns)).unionByName(inserts).select(*TABLE_COLUMNS)
 
 
+def capture_month(date: Column | str = "capture_date") -> Column:
+    """yyyymm of a capture date (NULL for a NULL date): the table's partition column."""
+    d = F.col(date) if isinstance(date, str) else date
+    return (F.year(d) * 100 + F.month(d)).cast("int")
+
+
 def staging_rows(normalised: DataFrame) -> DataFrame:
     """Staging layout: the normalised batch without id and created_at, price as double."""
     return normalised.select(

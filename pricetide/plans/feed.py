@@ -11,16 +11,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetide.functions.scalars import audit_time
 from pricetide.operators import feed as Fd
 from pricetide.operators import merge as Mg
-from pricetide.session import work_dir
+from pricetide.session import materialise, work_dir
 from pricetide.sources import tables as Tb
-from pricetide.sources.store import TableStore
+from pricetide.sources.store import PartitionedTable, TableStore
 
 TARGET, STAGING, QUARANTINE = "feed_prices", "feed_prices_staging", "feed_quarantine"
-LAST_BATCH = "last_batch_id"
+LAST_BATCH, MAX_ID, MONTH = "last_batch_id", "max_id", "capture_month"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,8 +65,24 @@ def assign_price_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ensure_feed_tables(store: TableStore) -> None:
-    store.create_if_absent(TARGET, Tb.FEED_PRICES)
     store.create_if_absent(STAGING, Tb.FEED_STAGING)
+    target_table(store)
+
+
+def target_table(store: TableStore) -> PartitionedTable:
+    """The keyed price table, partitioned by capture month; created from the seed (or empty) once."""
+    schema = T.StructType([*Tb.FEED_PRICES.fields, T.StructField(MONTH, T.IntegerType())])
+    table = PartitionedTable(store.spark, f"{store.root}/{TARGET}", MONTH, schema)
+    if not table.exists():
+        start = store.read(TARGET) if store.exists(TARGET) else store.spark.createDataFrame([], Tb.FEED_PRICES)
+        table.overwrite_partitions(start.withColumn(MONTH, Fd.capture_month()))
+        top = start.agg(F.max("id")).first()[0]
+        table.set_meta({LAST_BATCH: None, MAX_ID: int(top or 0)})
+    return table
+
+
+def read_target(store: TableStore) -> DataFrame:
+    return target_table(store).read().select(*Fd.TABLE_COLUMNS)
 
 
 def apply_feed_batches(spark: SparkSession, store: TableStore, records: DataFrame, now: dt.datetime,
@@ -73,20 +90,34 @@ def apply_feed_batches(spark: SparkSession, store: TableStore, records: DataFram
     """Apply every batch in ``records`` with a batch id above ``after_batch``, in order.
 
     Failing batches (a bad value or a repeated key) change nothing and land in
-    the quarantine table; the rest are upserted in one pass and the new
-    snapshot records the highest batch id seen.  Returns the table after the run.
+    the quarantine table; the rest are upserted in one pass.  Only the capture
+    months the batches touch are read and rewritten; the table's marker then
+    records the highest batch id seen and the highest id.  Returns the table.
     """
+    table = target_table(store)
     pending = records if after_batch is None else records.where(F.col("batch_id") > after_batch)
     normalised = Fd.normalise(pending)
     seen = normalised.agg(F.max("batch_id").alias("b"), F.count(F.lit(1)).alias("n")).first()
     if seen is None or not seen["n"]:
-        return store.read(TARGET)
+        return read_target(store)
     store.commit(STAGING, Fd.staging_rows(normalised), {LAST_BATCH: seen["b"]})
     store.append(QUARANTINE, normalised.join(Fd.failed_batches(normalised), "batch_id", "left_semi"))
-    target = store.read(TARGET)
-    merged = Fd.upsert(target, Fd.valid_rows(normalised), audit_time(now))
-    path = store.commit(TARGET, merged, {LAST_BATCH: seen["b"]})
-    return spark.read.schema(Tb.FEED_PRICES).parquet(path)
+    rows = Fd.valid_rows(normalised).withColumn(MONTH, Fd.capture_month())
+    months = rows.select(MONTH).distinct()
+    current = table.read()
+    # Months the batches touch (an equi-join on the partition column, so only
+    # those partitions are read), plus the small partition of undated rows.
+    touched = current.join(months, MONTH, "left_semi").unionByName(current.where(F.col(MONTH).isNull()))
+    start_id = F.lit(table.meta().get(MAX_ID) or 0).cast("bigint")
+    merged = materialise(
+        Fd.upsert(touched.drop(MONTH), rows.drop(MONTH), audit_time(now), start_id).withColumn(
+            MONTH, Fd.capture_month()
+        )
+    )
+    top = merged.agg(F.max("id")).first()[0]
+    table.overwrite_partitions(merged)
+    table.set_meta({LAST_BATCH: seen["b"], MAX_ID: max(int(top or 0), int(table.meta().get(MAX_ID) or 0))})
+    return read_target(store)
 
 
 def ingest_price_feed_job(spark: SparkSession, input_folder: str, store_root: str,
@@ -102,7 +133,7 @@ def resume_price_feed_job(spark: SparkSession, input_folder: str, store_root: st
     """Apply, in order, only the batches after ``last_applied`` (or after the recorded last batch)."""
     store = TableStore(spark, store_root, seed=input_folder, schemas=Tb.SCHEMAS)
     ensure_feed_tables(store)
-    recorded = store.meta(TARGET).get(LAST_BATCH)
+    recorded = target_table(store).meta().get(LAST_BATCH)
     after = recorded if recorded is not None else last_applied
     return apply_feed_batches(spark, store, _records(spark, input_folder), now, after)
 
@@ -124,7 +155,8 @@ def resume_price_feed(spark: SparkSession, folder: str, last_applied: int | None
 def ensure_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Create the price, staging and log tables if absent; list their declared columns."""
     store = TableStore(spark, work_dir(spark, "tables"), seed=folder, schemas=Tb.SCHEMAS)
-    ensure_feed_tables(store)
+    store.create_if_absent(TARGET, Tb.FEED_PRICES)
+    store.create_if_absent(STAGING, Tb.FEED_STAGING)
     store.create_if_absent("wholesale_prices", Tb.WHOLESALE_PRICES)
     store.create_if_absent("ingestion_log", Tb.INGESTION_LOG)
     declared = {

@@ -155,3 +155,48 @@ class TableStore:
             return False
         self.commit(name, self.spark.createDataFrame([], schema), {"created": True}, partition_by)
         return True
+
+
+class PartitionedTable:
+    """A Parquet table folder partitioned by one column and updated partition by partition.
+
+    An upsert rewrites only the partitions it touches (Spark's dynamic
+    partition overwrite), so the cost of a batch follows the batch, not the
+    table.  A small JSON marker beside the data records what has been applied
+    (for example the last batch id and the highest id), written after the data.
+    """
+
+    MARKER = "_applied.json"
+
+    def __init__(self, spark: SparkSession, path: str, column: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.column = column
+        self.schema = schema
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, f"{self.path}/{self.MARKER}")
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.data_path)
+
+    def meta(self) -> dict:
+        if not self.exists():
+            return {}
+        return json.loads(read_text(self.spark, f"{self.path}/{self.MARKER}"))
+
+    def set_meta(self, meta: dict) -> None:
+        write_text(self.spark, f"{self.path}/{self.MARKER}", json.dumps(meta, default=str))
+
+    def overwrite_partitions(self, df: DataFrame) -> None:
+        """Replace exactly the partitions present in ``df``; all others stay as they are."""
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(self.column)
+            .parquet(self.data_path)
+        )

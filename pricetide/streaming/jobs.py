@@ -184,11 +184,11 @@ def stream_price_feed(spark: SparkSession, records: DataFrame, input_folder: str
     Pf.ensure_feed_tables(store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = store.meta(Pf.TARGET).get(Pf.LAST_BATCH)
+        last = Pf.target_table(store).meta().get(Pf.LAST_BATCH)
         Pf.apply_feed_batches(spark, store, batch, now, last)
 
     run_available(records, handle, checkpoint)
-    return store.read(Pf.TARGET)
+    return Pf.read_target(store)
 
 
 # --- prediction requests as they arrive ---------------------------------------------------
