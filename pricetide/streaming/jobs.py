@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetide.functions.scalars import hour_start
 from pricetide.operators import bars as B
@@ -25,7 +26,8 @@ from pricetide.plans import bulletins as Pb
 from pricetide.plans import feed as Pf
 from pricetide.plans import scoring as Ps
 from pricetide.sources import tables as Tb
-from pricetide.sources.store import TableStore
+from pricetide.session import materialise
+from pricetide.sources.store import PartitionedTable, TableStore
 
 MICRO_BATCH = "micro_batch_id"
 
@@ -60,18 +62,23 @@ def stream_trade_bars(spark: SparkSession, trades: DataFrame, store_root: str, c
     """Maintain hourly bars from a trade stream; returns the bar table after the stream caught up.
 
     Each micro-batch adds its not-yet-seen trades to a de-duplicated trade
-    table partitioned by trade day, and recomputes only the (symbol, hour) bars
-    it touches.  Both lookups join on the day, so dynamic partition pruning
-    reads only the days a micro-batch touches; a trade arriving days late
-    still lands in its own hour and copies count once.
+    table partitioned by trade day and rebuilds the bars of the days it
+    touches, overwriting just those day partitions of the bar table.  The
+    lookups join on the day, so only touched days are read; a trade arriving
+    days late still lands in its own hour and copies count once.
     """
     store = TableStore(spark, store_root)
     seen_schema = spark.createDataFrame([], Tb.TRADES).withColumn("day", F.lit(0)).schema
     store.create_if_absent(TRADES_SEEN, seen_schema, partition_by=["day"])
-    store.create_if_absent(TRADE_BARS, B.trade_bars(spark.createDataFrame([], Tb.TRADES)).schema)
+    bar_schema = B.trade_bars(spark.createDataFrame([], Tb.TRADES)).withColumn("day", F.lit(0)).schema
+    bars = PartitionedTable(spark, f"{store_root}/{TRADE_BARS}", "day", bar_schema)
+    if not bars.exists():
+        bars.overwrite_partitions(spark.createDataFrame([], bar_schema))
+        bars.set_meta({})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _done(store, TRADE_BARS, batch_id):
+        last = bars.meta().get(MICRO_BATCH)
+        if last is not None and int(last) >= batch_id:
             return
         batch = batch.withColumn("day", _utc_day("trade_time")).persist()
         seen = store.read(TRADES_SEEN)
@@ -79,52 +86,64 @@ def stream_trade_bars(spark: SparkSession, trades: DataFrame, store_root: str, c
             Mg.stored_key_hits(seen, batch, ["day", "trade_id"]), ["day", "trade_id"], "left_anti"
         )
         store.append(TRADES_SEEN, fresh.select(*seen_schema.fieldNames()), partition_by=["day"])
-        touched = batch.select("day", "symbol", hour_start("trade_time").alias("open_time")).distinct()
-        hours = store.read(TRADES_SEEN).withColumn("open_time", hour_start("trade_time")).join(
-            touched, ["day", "symbol", "open_time"], "left_semi"
-        ).drop("open_time", "day")
-        rebuilt = B.trade_bars(hours)
-        kept = store.read(TRADE_BARS).join(touched.drop("day"), ["symbol", "open_time"], "left_anti")
-        store.commit(TRADE_BARS, kept.unionByName(rebuilt), {MICRO_BATCH: batch_id})
+        days = batch.select("day").distinct()
+        day_trades = store.read(TRADES_SEEN).join(days, "day", "left_semi").drop("day")
+        rebuilt = B.trade_bars(day_trades).withColumn("day", _utc_day("open_time"))
+        bars.overwrite_partitions(rebuilt)
+        bars.set_meta({MICRO_BATCH: batch_id})
         batch.unpersist()
 
     run_available(trades, handle, checkpoint)
-    return store.read(TRADE_BARS)
+    return bars.read().drop("day")
 
 
 # --- trend features from a kline-download stream -----------------------------------------
 
 LATEST_KLINES, FEATURES = "latest_klines", "trend_features"
+SYMBOL_BUCKETS = 64  # partitions of the kline and feature tables, by symbol hash
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int")
 
 
 def stream_trend_features(spark: SparkSession, klines: DataFrame, store_root: str, checkpoint: str) -> DataFrame:
     """Keep trend features current as kline downloads arrive; returns the feature table.
 
-    A download replaces the bars it repeats (latest fetched_at wins); the
-    series of every symbol it touches is recomputed, so revised bars revise
-    the windows and labels that depend on them.
+    A download replaces the bars it repeats (latest fetched_at wins).  Both
+    the latest-kline table and the feature table are partitioned by a symbol
+    hash; a micro-batch reads, merges and recomputes only the partitions of
+    the symbols it touches, so revised bars revise the windows and labels that
+    depend on them while untouched symbols are left as they are.
     """
-    store = TableStore(spark, store_root)
-    store.create_if_absent(LATEST_KLINES, Tb.KLINES)
+    kline_schema = T.StructType([*Tb.KLINES.fields, T.StructField("bucket", T.IntegerType())])
+    latest = PartitionedTable(spark, f"{store_root}/{LATEST_KLINES}", "bucket", kline_schema)
     empty_bars = B.ingest_bars(spark.createDataFrame([], Tb.KLINES))
-    store.create_if_absent(FEATURES, I.trend_features(empty_bars).schema)
+    feature_schema = I.trend_features(empty_bars).withColumn("bucket", F.lit(0)).schema
+    features = PartitionedTable(spark, f"{store_root}/{FEATURES}", "bucket", feature_schema)
+    for table, schema in ((latest, kline_schema), (features, feature_schema)):
+        if not table.exists():
+            table.overwrite_partitions(spark.createDataFrame([], schema))
+            table.set_meta({})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _done(store, FEATURES, batch_id):
+        last = features.meta().get(MICRO_BATCH)
+        if last is not None and int(last) >= batch_id:
             return
-        batch = batch.persist()
-        current = store.read(LATEST_KLINES)
-        merged = B.latest_klines(current.unionByName(batch)).select(*Tb.KLINES.fieldNames())
-        store.commit(LATEST_KLINES, merged)
-        symbols = batch.select("symbol").distinct()
-        touched = store.read(LATEST_KLINES).join(symbols, "symbol", "left_semi")
-        rebuilt = I.trend_features(B.ingest_bars(touched))
-        kept = store.read(FEATURES).join(symbols, "symbol", "left_anti")
-        store.commit(FEATURES, kept.unionByName(rebuilt), {MICRO_BATCH: batch_id})
+        batch = batch.withColumn("bucket", _bucket()).persist()
+        buckets = batch.select("bucket").distinct()
+        current = latest.read().join(buckets, "bucket", "left_semi")
+        merged = materialise(
+            B.latest_klines(current.unionByName(batch)).select(*kline_schema.fieldNames())
+        )
+        latest.overwrite_partitions(merged)
+        rebuilt = I.trend_features(B.ingest_bars(merged.drop("bucket"))).withColumn("bucket", _bucket())
+        features.overwrite_partitions(rebuilt)
+        features.set_meta({MICRO_BATCH: batch_id})
         batch.unpersist()
 
     run_available(klines, handle, checkpoint)
-    return store.read(FEATURES)
+    return features.read().drop("bucket")
 
 
 # --- bulletin files as they land ----------------------------------------------------------
