@@ -146,6 +146,8 @@ class TableStore:
         if path is None or not path.startswith(self.root + "/"):
             base = self.read(name).unionByName(df) if path is not None else df
             return self.commit(name, base, meta, partition_by)
+        if partition_by:
+            df = df.hint("rebalance", *partition_by)
         df.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
         return path
 
@@ -193,9 +195,14 @@ class PartitionedTable:
         write_text(self.spark, f"{self.path}/{self.MARKER}", json.dumps(meta, default=str))
 
     def overwrite_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``; all others stay as they are."""
+        """Replace exactly the partitions present in ``df``; all others stay as they are.
+
+        A rebalance by the partition column lets AQE write few files per
+        partition while still splitting an oversized partition across tasks.
+        """
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", self.column)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.column)
             .parquet(self.data_path)
