@@ -39,8 +39,9 @@ def validate_score_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_feature_rows(requests: DataFrame) -> DataFrame:
     """For every valid request, the trend features of its last bar computed from its own bars."""
-    bars = Rq.valid_request_bars(requests)
-    feats = I.indicator_table(bars, ["request_id"], "pos", F.floor(F.col("pos") / I.CHUNK_ROWS))
+    # Array positions already number each request's bars, so no numbering pass is needed.
+    bars = Rq.valid_request_bars(requests).withColumn("_pos", F.col("pos").cast("bigint"))
+    feats = I.compute_indicators(bars, ["request_id"])
     cols = ["open_time", "open", "high", "low", "close", "volume", "SMA_10", "SMA_30", "RSI"]
     last = feats.groupBy("request_id").agg(F.max_by(F.struct(*cols), "pos").alias("r"))
     return last.select("request_id", *[F.col(f"r.{c}").alias(c) for c in cols])
