@@ -85,12 +85,6 @@ def to_money(rounded: Column | str) -> Column:
     return F.when(~money_overflows(r), r.try_cast("decimal(10,2)"))
 
 
-def double_to_money(value: Column | str) -> Column:
-    """A double rounded half away from zero to 2 places via its shortest decimal text."""
-    v = col_(value)
-    return round_money(F.when(~F.isnan(v), v.cast("string")))
-
-
 def is_iso_date_time(text: Column | str) -> Column:
     t = col_(text)
     return t.rlike(ISO_DATE_TIME) & t.try_cast("timestamp_ntz").isNotNull()

@@ -9,8 +9,6 @@ order.  The stored table is streamed once against the batch keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -207,6 +205,3 @@ def staging_rows(normalised: DataFrame) -> DataFrame:
         F.col("average_price").cast("double").alias("average_price"),
     )
 
-
-def key_columns() -> Sequence[str]:
-    return list(KEY)

@@ -75,9 +75,6 @@ def max_id(table: DataFrame, column: str = "id") -> Column:
 
 # --- bulletin loading -------------------------------------------------------
 
-LOG_STATUSES = ("success", "completed_with_errors", "failed", "processing")
-
-
 def new_files(listing: DataFrame, log: DataFrame, retry_failed: bool = False,
               suffix: str = ".xls") -> DataFrame:
     """Landed files matching the spreadsheet suffix (case-sensitive) and not logged yet.

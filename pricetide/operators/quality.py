@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.functions.scalars import is_missing
+from pricetide.functions.scalars import is_missing, nan_to_null
 from pricetide.operators.indicators import number_series
 
 REQUIRED = ["alcohol", "malic_acid", "ash", "magnesium", "target"]
@@ -29,7 +29,7 @@ def _missing(df: DataFrame, column: str) -> Column:
 
 
 def _clean(c: str) -> Column:
-    return F.when(~F.isnan(F.col(c)), F.col(c))
+    return nan_to_null(c)
 
 
 def required_columns(spark: SparkSession, df: DataFrame, required: Sequence[str] = REQUIRED) -> DataFrame:

@@ -23,8 +23,6 @@ from pricetide.sources.store import TableStore, move_file
 KEY = Bu.KEY
 PRICE_TABLE, LOG_TABLE, REJECT_TABLE = "wholesale_prices", "ingestion_log", "wholesale_rejects"
 
-REJECT_SCHEMA = "source_file string, product_name string, city_name string, report_date date, price double, reason string"
-
 
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
     return Tb.read_table(spark, folder, "bulletin_cells")

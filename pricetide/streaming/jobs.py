@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricetide.functions.scalars import hour_start
 from pricetide.operators import bars as B
 from pricetide.operators import indicators as I
 from pricetide.operators import merge as Mg
