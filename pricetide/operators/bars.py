@@ -7,6 +7,8 @@ hot symbol spreads over its many hours instead of landing in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from pricetide.functions.scalars import decimal_text_to_double, epoch_ms_to_time
 BAR_COLUMNS = ["open", "high", "low", "close", "volume"]
 
 
-def trade_bars(trades: DataFrame, hours: int = 1) -> DataFrame:
+def trade_bars(trades: DataFrame, hours: int = 1, since: dt.datetime | None = None) -> DataFrame:
     """Hourly OHLCV bars per symbol from trades, each trade_id counted once.
 
     Copies of a trade differ only in ``received_at``; the hour is set by
@@ -26,8 +28,11 @@ def trade_bars(trades: DataFrame, hours: int = 1) -> DataFrame:
     Two aggregations: the first removes repeated deliveries keyed by
     ``(symbol, bar, trade_id)`` (balanced whatever the skew), the second folds
     the surviving trades into bars with partial aggregation before its shuffle.
-    ``hours`` sets the bar length (bars start at multiples of it since the epoch).
+    ``hours`` sets the bar length (bars start at multiples of it since the epoch);
+    ``since`` keeps trades from that instant on (the filter reaches the scan).
     """
+    if since is not None:
+        trades = trades.where(F.col("trade_time") >= F.lit(since).cast("timestamp"))
     once = (
         trades.select("symbol", "trade_id", "trade_time", "price", "quantity")
         .withColumn("open_time", hour_start("trade_time", hours))

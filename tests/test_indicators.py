@@ -111,3 +111,19 @@ def test_chunked_engine_matches_sequential_across_chunk_boundaries(spark, monkey
 def test_split_sizes(spark):
     rows = I.chronological_split(bars_frame(spark, range(40))).orderBy("open_time").collect()
     assert [r["split"] for r in rows] == ["train"] * 8 + ["test"] * 3
+
+
+def test_trade_bars_from_a_start_instant(spark):
+    from pricetide.operators.bars import trade_bars
+    # Made-up trades: a copy delivered twice, a NULL quantity and one before the start.
+    rows = [
+        (1, "X", dt.datetime(2024, 1, 1, 9, 59), 10.0, 1.0, False, dt.datetime(2024, 1, 1, 10)),
+        (2, "X", dt.datetime(2024, 1, 1, 10, 5), 11.0, 2.0, False, dt.datetime(2024, 1, 1, 10, 6)),
+        (2, "X", dt.datetime(2024, 1, 1, 10, 5), 11.0, 2.0, False, dt.datetime(2024, 1, 2, 10, 6)),
+        (3, "X", dt.datetime(2024, 1, 1, 10, 30), 9.0, None, True, dt.datetime(2024, 1, 1, 10, 31)),
+    ]
+    from pricetide.sources.tables import TRADES
+    bars = trade_bars(spark.createDataFrame(rows, TRADES), since=dt.datetime(2024, 1, 1, 10)).collect()
+    assert len(bars) == 1
+    b = bars[0]
+    assert (b.open, b.high, b.low, b.close, b.volume, b.n_trades) == (11.0, 11.0, 9.0, 9.0, 2.0, 2)
