@@ -1,25 +1,26 @@
 """Lab-sample classifier jobs: quality gate per lot, seeded split, logistic regression, scoring.
 
-The gate is one aggregation per lot.  Per-lot models are fitted as
-concurrent MLlib jobs from a small thread pool; each is logged as a run in
-the wine_classification experiment with its model saved under the run.
+The gate is one aggregation per lot.  Per-lot models are fitted together in
+one grouped job (a task per lot); each is logged as a run in the
+wine_classification experiment with its model saved under the run.  The
+single model over all clean samples is an MLlib pipeline.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.functions.scalars import is_missing
+from pricetide.operators import grouped_fit as G
 from pricetide.operators import models as Md
 from pricetide.operators import quality as Q
 from pricetide.operators import runs as R
-from pricetide.session import shared_root, work_dir
+from pricetide.session import materialise, shared_root, work_dir
 from pricetide.sources import tables as Tb
-from pricetide.sources.store import TableStore
+from pricetide.sources.store import TableStore, path_exists
 
 FEATURES = Tb.LAB_FEATURES
 RUNS_TABLE = "runs"
@@ -82,12 +83,16 @@ def fit_logistic_classifier(spark: SparkSession, folder: str, c: float = 1.0, ma
 
 def train_validated_classifier_job(spark: SparkSession, input_folder: str, store_root: str, now: dt.datetime,
                                    test_size: float = 0.3, seed: int = 42, c: float = 1.0,
-                                   max_iter: int = 3000, parallelism: int = 4) -> DataFrame:
-    """Gate every lot; fit and evaluate a logistic regression per passing lot; log each run."""
+                                   max_iter: int = 3000) -> DataFrame:
+    """Gate every lot; fit and evaluate a logistic regression per passing lot; log each run.
+
+    All lots are fitted in one grouped job (one task per lot, see
+    :mod:`pricetide.operators.grouped_fit`); each model is written under a
+    folder named by its run and each run is appended to the runs table, all
+    from Spark without a per-lot loop on the driver.
+    """
     store = TableStore(spark, store_root, seed=input_folder, schemas=Tb.SCHEMAS)
     samples = _samples(spark, input_folder)
-    shared_root(spark)
-    outcome = Q.gate_outcome(Q.gate(samples)).checkpoint()
     split = Q.random_split(samples, test_size=test_size, seed=seed)
     missing_other = F.lit(False)
     for col in FEATURES:
@@ -97,44 +102,44 @@ def train_validated_classifier_job(spark: SparkSession, input_folder: str, store
         F.count_if(F.col("split") == "test").alias("n_test"),
         F.count_if(missing_other).alias("_gaps"),
     )
-    status = outcome.join(per_lot, "lot_id", "left").select(
+    status = materialise(Q.gate_outcome(Q.gate(samples)).join(per_lot, "lot_id", "left").select(
         "lot_id", "failed_rule", "n_train", "n_test",
         F.when(F.col("failed_rule").isNotNull(), F.lit("gate_failed"))
         .when(F.col("_gaps") > 0, F.lit("train_failed"))
         .otherwise(F.lit("trained")).alias("status"),
-    ).checkpoint()
-    trainable = [r for r in status.where(F.col("status") == "trained").select("lot_id", "n_train").toLocalIterator()]
-    data = split.join(status.where(F.col("status") == "trained").select("lot_id"), "lot_id", "left_semi").checkpoint()
+    ))
+    trained = split.join(status.where(F.col("status") == "trained").select("lot_id"), "lot_id", "left_semi")
     models_root = f"{store_root}/models"
-
-    def fit_lot(lot) -> tuple:
-        rows = data.where(F.col("lot_id") == lot["lot_id"])
-        model = Md.logistic_estimator(FEATURES, lot["n_train"], c, max_iter).fit(rows.where(F.col("split") == "train"))
-        acc = Md.accuracy_value(model.transform(rows.where(F.col("split") == "test")))
-        run_id = R.new_run_id()
-        path = Md.save_model(model, f"{models_root}/{run_id}/model")
-        return lot["lot_id"], acc, run_id, path
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = list(pool.map(fit_lot, trainable))
-    logged = [
-        R.run_row(spark, R.WINE_EXPERIMENT, f"lot_{lot_id}", params={"model_type": "LogisticRegression",
-                  "lot_id": lot_id, "C": c, "max_iter": max_iter}, metrics={"accuracy": acc},
-                  model_path=path, run_id=run_id, start_time=now)
-        for lot_id, acc, run_id, path in fitted
-    ]
-    if logged:
-        runs = logged[0]
-        for r in logged[1:]:
-            runs = runs.unionByName(r)
-        store.append(RUNS_TABLE, runs)
-    accuracies = spark.createDataFrame([(f[0], f[1]) for f in fitted], "lot_id bigint, accuracy double")
-    trained = F.col("status") == "trained"
+    # One salt per job keeps run ids unique across jobs and stable if a task is recomputed.
+    run_id = F.md5(F.concat_ws("|", F.lit(R.new_run_id()), F.col("group_id").cast("string")))
+    fitted = materialise(
+        G.fit_groups(trained.withColumnRenamed("lot_id", "group_id"), "group_id", FEATURES, c=c, max_iter=max_iter)
+        .withColumn("run_id", run_id)
+    )
+    fitted.write.mode("overwrite").partitionBy("run_id").parquet(models_root)
+    stamp = F.lit(now).cast("timestamp")
+    runs = fitted.select(
+        "run_id",
+        F.lit(R.WINE_EXPERIMENT).alias("experiment"),
+        F.concat(F.lit("lot_"), F.col("group_id").cast("string")).alias("run_name"),
+        F.lit(None).cast("string").alias("parent_run_id"),
+        stamp.alias("start_time"), stamp.alias("end_time"), F.lit("FINISHED").alias("status"),
+        F.create_map(
+            F.lit("model_type"), F.lit("LogisticRegression"), F.lit("lot_id"), F.col("group_id").cast("string"),
+            F.lit("C"), F.lit(str(c)), F.lit("max_iter"), F.lit(str(max_iter)),
+        ).alias("params"),
+        F.create_map(F.lit("accuracy"), F.col("accuracy")).alias("metrics"),
+        F.create_map().cast("map<string,string>").alias("tags"),
+        F.concat(F.lit(models_root + "/run_id="), F.col("run_id")).alias("model_path"),
+    )
+    store.append(RUNS_TABLE, runs)
+    is_trained = F.col("status") == "trained"
+    accuracies = fitted.select(F.col("group_id").alias("lot_id"), "accuracy")
     return status.join(accuracies, "lot_id", "left").select(
         "lot_id", "status", "failed_rule",
-        F.when(trained, F.col("n_train")).cast("bigint").alias("n_train"),
-        F.when(trained, F.col("n_test")).cast("bigint").alias("n_test"),
-        F.when(trained, F.col("accuracy")).alias("accuracy"),
+        F.when(is_trained, F.col("n_train")).cast("bigint").alias("n_train"),
+        F.when(is_trained, F.col("n_test")).cast("bigint").alias("n_test"),
+        F.when(is_trained, F.col("accuracy")).alias("accuracy"),
     )
 
 
@@ -145,15 +150,30 @@ def train_validated_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_lab_samples(spark: SparkSession, folder: str, runs: DataFrame) -> DataFrame:
-    """Predicted class for every sample with the newest finished wine_classification model."""
+    """Predicted class for every sample with the newest finished wine_classification model.
+
+    The model is either a saved MLlib pipeline or a per-lot coefficient model
+    written by the grouped training job; the chosen run's coefficients are
+    small and become one column expression.
+    """
     row = R.latest_finished_run(runs).first()
     if row is None or not row["model_path"]:
         raise LookupError("no finished wine_classification run with a saved model")
+    path = row["model_path"]
     samples = _samples(spark, folder)
     complete = complete_rows(samples.withColumn("target", F.lit(0)))
-    scored = Md.load_model(row["model_path"]).transform(complete).select(
-        "sample_id", F.col("prediction").cast("int").alias("prediction")
-    )
+    if path_exists(spark, f"{path}/metadata"):
+        scored = Md.load_model(path).transform(complete).select(
+            "sample_id", F.col("prediction").cast("int").alias("prediction")
+        )
+    else:
+        model = spark.read.parquet(path).first()
+        scored = complete.select(
+            "sample_id",
+            G.predicted_class(model["classes"], model["intercepts"], model["coefficients"], FEATURES).alias(
+                "prediction"
+            ),
+        )
     return samples.select("sample_id", "lot_id").join(scored, "sample_id", "left")
 
 

@@ -56,3 +56,41 @@ def test_classifier_learns_a_planted_signal(spark):
     df = samples(spark, n=90)
     model = Md.logistic_estimator(Tb.LAB_FEATURES, 90).fit(df)
     assert Md.accuracy_value(model.transform(df)) > 0.9
+
+
+def test_grouped_fit_matches_mllib_objective(spark):
+    import numpy as np
+
+    from pricetide.operators import grouped_fit as G
+    from pricetide.operators import models as Md
+
+    df = samples(spark, n=120, lot=3)
+    pdf = df.toPandas()
+    x, y = pdf[Tb.LAB_FEATURES].to_numpy(float), pdf["target"].to_numpy(int)
+    classes, b, w = G.fit_multinomial(x, y)
+    pipeline = Md.logistic_estimator(Tb.LAB_FEATURES, len(pdf)).fit(df)
+    mllib = pipeline.stages[-1]
+    mb = np.array(mllib.interceptVector.toArray())
+    mw = mllib.coefficientMatrix.toArray()
+
+    def objective(bias, weights):
+        z = x @ weights.T + bias
+        z = z - z.max(axis=1, keepdims=True)
+        logp = z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+        return -logp[np.arange(len(y)), y].mean() + 0.5 / len(y) * (weights ** 2).sum()
+
+    assert objective(b, w) <= objective(mb, mw) + 1e-6
+    assert (G.predict(classes, b, w, x) == pipeline.transform(df).select("prediction").toPandas()["prediction"]
+            .to_numpy(int)).mean() > 0.98
+
+
+def test_grouped_fit_runs_per_lot(spark):
+    from pricetide.operators import grouped_fit as G
+
+    lots = samples(spark, n=60, lot=1).unionByName(samples(spark, n=90, lot=2))
+    split = Q.random_split(lots)
+    fitted = {r.group_id: r for r in G.fit_groups(split.withColumnRenamed("lot_id", "group_id"), "group_id",
+                                                    Tb.LAB_FEATURES).collect()}
+    assert set(fitted) == {1, 2}
+    assert (fitted[1].n_train, fitted[1].n_test) == (42, 18)
+    assert fitted[2].accuracy > 0.8
