@@ -121,6 +121,18 @@ def late_corrections(normalised: DataFrame) -> DataFrame:
     )
 
 
+def batch_report(normalised: DataFrame) -> DataFrame:
+    """Per batch: rows, rows per reject reason, and whether an upsert would apply the batch."""
+    reasons = ["bad_price", "bad_date", "price_overflow", "name_too_long", "duplicate_key"]
+    agg = normalised.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        *[F.count_if(F.col("reject_reason") == r).alias(r) for r in reasons],
+        F.count_if(F.col("reject_reason").isNull() & ~_key_complete()).alias("null_key_rows"),
+    )
+    rejected = sum((F.col(r) for r in reasons), F.lit(0))
+    return agg.withColumn("applies", rejected == 0)
+
+
 def failed_batches(normalised: DataFrame) -> DataFrame:
     """Batch ids holding at least one row that makes the batch fail."""
     return normalised.where(F.col("reject_reason").isNotNull()).select("batch_id").distinct()

@@ -206,3 +206,25 @@ def assemble_features(features: DataFrame, keys: Sequence[str] = ("symbol", "ope
         F.array(*[F.col(c).cast("double") for c in FEATURE_ORDER]).alias("features"),
         F.col("target").alias("label"),
     )
+
+
+def series_gaps(bars: DataFrame, by: Sequence[str] = ("symbol",), order: str = "open_time",
+                step_hours: int = 1, block: Column | None = None) -> DataFrame:
+    """Runs of missing steps between consecutive bars of each series (e.g. exchange outages).
+
+    The previous bar of each row is found by an equi-join on (series, position
+    - 1) over the numbered bars, so no series is gathered into one task.
+    """
+    by = list(by)
+    block = hourly_block(order) if block is None else block
+    numbered = materialise(number_series(bars.select(*by, order), by, order, block))
+    prev = numbered.select(*by, (F.col("_pos") + 1).alias("_pos"), F.col(order).alias("_prev"))
+    step = F.lit(step_hours * 3_600_000_000)
+    joined = numbered.join(prev, [*by, "_pos"])
+    missing = ((F.unix_micros(order) - F.unix_micros("_prev")) / step).cast("bigint") - 1
+    return joined.where(missing > 0).select(
+        *by,
+        F.timestamp_micros(F.unix_micros("_prev") + step).alias("gap_start"),
+        F.timestamp_micros(F.unix_micros(order) - step).alias("gap_end"),
+        missing.alias("missing_bars"),
+    )

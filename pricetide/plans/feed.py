@@ -43,6 +43,11 @@ def feed_late_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return Fd.late_corrections(Fd.normalise(_records(spark, folder)))
 
 
+def feed_batch_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed batch: its rows, rejects by reason, rows with a NULL key part and whether it applies."""
+    return Fd.batch_report(Fd.normalise(_records(spark, folder)))
+
+
 def feed_target_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the keyed city price table's unique key."""
     return Mg.key_violations(Tb.read_table(spark, folder, "feed_prices"), Fd.KEY, "id")
@@ -226,6 +231,18 @@ matched AS (
 )
 SELECT batch_id, product_code, city_name, capture_date, previous_price, new_price FROM matched WHERE any_earlier"""
 
+FEED_BATCH_REPORT_SQL = "WITH" + _NORMALISED_CTE + """
+SELECT batch_id, count(*) AS n_rows,
+       count(*) FILTER (WHERE reject_reason = 'bad_price') AS bad_price,
+       count(*) FILTER (WHERE reject_reason = 'bad_date') AS bad_date,
+       count(*) FILTER (WHERE reject_reason = 'price_overflow') AS price_overflow,
+       count(*) FILTER (WHERE reject_reason = 'name_too_long') AS name_too_long,
+       count(*) FILTER (WHERE reject_reason = 'duplicate_key') AS duplicate_key,
+       count(*) FILTER (WHERE reject_reason IS NULL AND (product_code IS NULL OR city_name IS NULL
+                        OR capture_date IS NULL)) AS null_key_rows,
+       count(*) FILTER (WHERE reject_reason IS NOT NULL) = 0 AS applies
+FROM normalised GROUP BY batch_id"""
+
 FEED_TARGET_KEY_CHECK_SQL = """
 SELECT product_code, city_name, capture_date, count(*) AS n_rows, list_sort(list(id)) AS ids
 FROM feed_prices WHERE product_code IS NOT NULL AND city_name IS NOT NULL AND capture_date IS NOT NULL

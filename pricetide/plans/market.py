@@ -68,6 +68,11 @@ def assemble_trend_features(spark: SparkSession, folder: str) -> DataFrame:
     return I.assemble_features(I.trend_features(_bars(spark, folder)))
 
 
+def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of missing hours between consecutive downloaded bars of each symbol (outages)."""
+    return I.series_gaps(_bars(spark, folder))
+
+
 def latest_bar_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's newest bar and whether it was finished when downloaded."""
     return B.latest_bar_per_symbol(read_table(spark, folder, "klines"))
@@ -203,6 +208,15 @@ SELECT symbol, open_time, CASE WHEN k >= n - ceil(0.2 * n) THEN 'test' ELSE 'tra
 FROM rows_
 """
 
+BAR_GAPS_SQL = "WITH" + _BARS_CTE + """,
+stepped AS (
+  SELECT symbol, open_time, lag(open_time) OVER (PARTITION BY symbol ORDER BY open_time) AS prev FROM bars
+)
+SELECT symbol, prev + INTERVAL 1 HOUR AS gap_start, open_time - INTERVAL 1 HOUR AS gap_end,
+       (epoch(open_time - prev) / 3600)::BIGINT - 1 AS missing_bars
+FROM stepped WHERE (epoch(open_time - prev) / 3600)::BIGINT - 1 > 0
+"""
+
 LATEST_BAR_SQL = """
 WITH latest AS (
   SELECT symbol, open_time, arg_max(close, fetched_at) AS close,

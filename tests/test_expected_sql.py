@@ -18,6 +18,7 @@ CASES = [
     (market.build_trend_features, market.TREND_FEATURES_SQL, ["symbol", "open_time"]),
     (market.chronological_split, market.CHRONOLOGICAL_SPLIT_SQL, ["symbol", "open_time"]),
     (market.latest_bar_per_symbol, market.LATEST_BAR_SQL, ["symbol"]),
+    (market.bar_gaps, market.BAR_GAPS_SQL, ["symbol", "gap_start"]),
     (market.kline_download_revisions, market.KLINE_REVISIONS_SQL, ["symbol", "open_time"]),
     (market.scan_klines, market.SCAN_KLINES_SQL, ["symbol", "open_time", "fetched_at"]),
     (market.ingest_bars, market.BAR_SNAPSHOT_SQL, ["symbol", "open_time"]),
@@ -42,6 +43,7 @@ CASES = [
     (feed.feed_late_corrections, feed.FEED_LATE_CORRECTIONS_SQL,
      ["batch_id", "product_code", "city_name", "capture_date"]),
     (feed.feed_target_key_check, feed.FEED_TARGET_KEY_CHECK_SQL, ["product_code", "city_name", "capture_date"]),
+    (feed.feed_batch_report, feed.FEED_BATCH_REPORT_SQL, ["batch_id"]),
     (feed.ensure_tables, feed.ENSURE_TABLES_SQL, ["table_name", "position"]),
     (lab.quality_gate, lab.QUALITY_GATE_SQL, ["lot_id", "rule_no"]),
     (lab.check_required_columns, lab.CHECK_REQUIRED_COLUMNS_SQL, ["column_name"]),
