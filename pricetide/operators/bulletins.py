@@ -155,3 +155,25 @@ def parse_bulletins(cells: DataFrame, keep_text: bool = False) -> DataFrame:
         "price_text",
     ).where(F.col("price").isNotNull() & F.col("city_name").isNotNull())
     return parsed if keep_text else parsed.drop("price_text")
+
+
+def price_changes(prices: DataFrame) -> DataFrame:
+    """Per product and city, each report's price against the previous report date's price.
+
+    A key holds one row per report date, so each window partition is bounded
+    by the number of report dates, not by the size of the table.
+    """
+    w = Window.partitionBy("product_name", "city_name").orderBy("report_date")
+    prev_date = F.lag("report_date").over(w)
+    prev_price = F.lag("price").over(w)
+    stepped = prices.select(
+        "product_name", "city_name", "report_date", "price",
+        prev_date.alias("previous_date"), prev_price.alias("previous_price"),
+    )
+    return stepped.where(F.col("previous_date").isNotNull()).select(
+        "product_name", "city_name", "report_date", "price", "previous_date", "previous_price",
+        (F.col("price") - F.col("previous_price")).alias("change"),
+        F.when(F.col("previous_price") != 0,
+               (F.col("price") - F.col("previous_price")).cast("double") / F.col("previous_price").cast("double"))
+        .alias("change_ratio"),
+    )

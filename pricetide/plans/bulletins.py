@@ -111,6 +111,11 @@ def bulletin_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return Mg.key_conflicts(parsed, KEY)
 
 
+def bulletin_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each stored wholesale price against the same product and city's previous report."""
+    return Bu.price_changes(Tb.read_table(spark, folder, "wholesale_prices"))
+
+
 def wholesale_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the bulletin price table's unique key."""
     return Mg.key_violations(Tb.read_table(spark, folder, "wholesale_prices"), KEY, "source_file")
@@ -375,3 +380,14 @@ INGEST_BULLETINS_SQL = LOAD_SUMMARY_SQL.replace(
        (p.parsed - p.skipped - p.rejected)::INT AS row_count, p.skipped::INT AS skipped,
        p.rejected::INT AS rejected, p.parsed IS NOT NULL AS archived""",
 )
+
+BULLETIN_PRICE_CHANGES_SQL = """
+SELECT * FROM (
+  SELECT product_name, city_name, report_date, price,
+         lag(report_date) OVER w AS previous_date, lag(price) OVER w AS previous_price,
+         price - lag(price) OVER w AS change,
+         CASE WHEN lag(price) OVER w <> 0
+              THEN (price - lag(price) OVER w)::DOUBLE / (lag(price) OVER w)::DOUBLE END AS change_ratio
+  FROM wholesale_prices
+  WINDOW w AS (PARTITION BY product_name, city_name ORDER BY report_date)
+) WHERE previous_date IS NOT NULL"""
