@@ -141,3 +141,25 @@ def scan_klines(klines: DataFrame) -> DataFrame:
         typed["taker_buy_quote_asset_volume"].alias("taker_buy_quote_asset_volume"),
         "fetched_at",
     )
+
+
+LATE_AFTER_HOURS = 1  # a trade first delivered this long after it happened counts as late
+
+
+def delivery_lateness(trades: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Per symbol and UTC trade day: trades, late first deliveries and the worst delay in hours.
+
+    A trade's delay is its first delivery time minus its trade time; repeated
+    deliveries do not count again.  Trades are reduced per trade_id with
+    partial aggregation before the per-day fold.
+    """
+    first = trades.groupBy("symbol", "trade_id").agg(
+        F.min("trade_time").alias("trade_time"), F.min("received_at").alias("first_received")
+    )
+    delay_h = (F.unix_micros("first_received") - F.unix_micros("trade_time")) / 3_600_000_000
+    day = F.timestamp_micros(F.unix_micros("trade_time") - F.pmod(F.unix_micros("trade_time"), F.lit(86_400_000_000)))
+    return first.select("symbol", day.alias("trade_day"), delay_h.alias("_delay")).groupBy("symbol", "trade_day").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.count_if(F.col("_delay") >= late_after_hours).alias("late_trades"),
+        F.max("_delay").alias("max_delay_hours"),
+    )

@@ -68,6 +68,11 @@ def assemble_trend_features(spark: SparkSession, folder: str) -> DataFrame:
     return I.assemble_features(I.trend_features(_bars(spark, folder)))
 
 
+def trade_delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and trade day: trades, late first deliveries (1 hour or more) and the worst delay."""
+    return B.delivery_lateness(read_table(spark, folder, "trades"))
+
+
 def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of missing hours between consecutive downloaded bars of each symbol (outages)."""
     return I.series_gaps(_bars(spark, folder))
@@ -208,6 +213,17 @@ SELECT symbol, open_time, CASE WHEN k >= n - ceil(0.2 * n) THEN 'test' ELSE 'tra
 FROM rows_
 """
 
+TRADE_DELIVERY_LATENESS_SQL = """
+WITH first AS (
+  SELECT symbol, trade_id, min(trade_time) AS trade_time, min(received_at) AS first_received
+  FROM trades GROUP BY symbol, trade_id
+)
+SELECT symbol, to_timestamp(floor(epoch(trade_time) / 86400) * 86400) AS trade_day, count(*) AS n_trades,
+       count(*) FILTER (WHERE (epoch_us(first_received) - epoch_us(trade_time)) / 3600000000.0 >= 1) AS late_trades,
+       max((epoch_us(first_received) - epoch_us(trade_time)) / 3600000000.0) AS max_delay_hours
+FROM first GROUP BY 1, 2
+"""
+
 BAR_GAPS_SQL = "WITH" + _BARS_CTE + """,
 stepped AS (
   SELECT symbol, open_time, lag(open_time) OVER (PARTITION BY symbol ORDER BY open_time) AS prev FROM bars
