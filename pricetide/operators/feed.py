@@ -133,6 +133,32 @@ def batch_report(normalised: DataFrame) -> DataFrame:
     return agg.withColumn("applies", rejected == 0)
 
 
+def city_coverage(records: DataFrame) -> DataFrame:
+    """Per batch and product: cities priced, against the previous batch that priced the product.
+
+    Cities compare exactly.  The previous batch comes from a window over the
+    product's batches (one row per batch), and the city lists are bounded by
+    the number of cities a product is priced in.
+    """
+    priced = records.where(F.col("codProducto").isNotNull() & F.col("ciudad").isNotNull())
+    per_batch = priced.groupBy("batch_id", F.col("codProducto").alias("product_code")).agg(
+        F.sort_array(F.collect_set("ciudad")).alias("cities")
+    )
+    w = Window.partitionBy("product_code").orderBy("batch_id")
+    with_prev = per_batch.select(
+        "batch_id", "product_code", "cities", F.lag("cities").over(w).alias("previous_cities")
+    )
+    return with_prev.select(
+        "batch_id", "product_code",
+        F.size("cities").cast("bigint").alias("n_cities"),
+        F.when(F.col("previous_cities").isNotNull(), F.size("previous_cities")).cast("bigint").alias("n_previous"),
+        F.sort_array(F.array_except(F.coalesce("previous_cities", F.array().cast("array<string>")), "cities"))
+        .alias("dropped"),
+        F.when(F.col("previous_cities").isNotNull(), F.sort_array(F.array_except("cities", "previous_cities")))
+        .alias("added"),
+    )
+
+
 def failed_batches(normalised: DataFrame) -> DataFrame:
     """Batch ids holding at least one row that makes the batch fail."""
     return normalised.where(F.col("reject_reason").isNotNull()).select("batch_id").distinct()

@@ -48,6 +48,11 @@ def feed_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     return Fd.batch_report(Fd.normalise(_records(spark, folder)))
 
 
+def feed_city_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch and product: cities priced, and those dropped or added since the product's last batch."""
+    return Fd.city_coverage(_records(spark, folder))
+
+
 def feed_target_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the keyed city price table's unique key."""
     return Mg.key_violations(Tb.read_table(spark, folder, "feed_prices"), Fd.KEY, "id")
@@ -243,6 +248,20 @@ SELECT batch_id, count(*) AS n_rows,
        count(*) FILTER (WHERE reject_reason IS NOT NULL) = 0 AS applies
 FROM normalised GROUP BY batch_id"""
 
+FEED_CITY_COVERAGE_SQL = """
+WITH per_batch AS (
+  SELECT batch_id, codProducto AS product_code, list_sort(list_distinct(list(ciudad))) AS cities
+  FROM feed_records WHERE codProducto IS NOT NULL AND ciudad IS NOT NULL GROUP BY 1, 2
+),
+with_prev AS (
+  SELECT *, lag(cities) OVER (PARTITION BY product_code ORDER BY batch_id) AS previous_cities FROM per_batch
+)
+SELECT batch_id, product_code, len(cities)::BIGINT AS n_cities, len(previous_cities)::BIGINT AS n_previous,
+       list_sort(list_filter(coalesce(previous_cities, []::VARCHAR[]), lambda c: NOT list_contains(cities, c))) AS dropped,
+       CASE WHEN previous_cities IS NOT NULL
+            THEN list_sort(list_filter(cities, lambda c: NOT list_contains(previous_cities, c))) END AS added
+FROM with_prev"""
+
 FEED_TARGET_KEY_CHECK_SQL = """
 SELECT product_code, city_name, capture_date, count(*) AS n_rows, list_sort(list(id)) AS ids
 FROM feed_prices WHERE product_code IS NOT NULL AND city_name IS NOT NULL AND capture_date IS NOT NULL

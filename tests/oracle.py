@@ -54,12 +54,16 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, key: list[str], rt
             ok = np.isclose(xv, yv, rtol=rtol, atol=atol, equal_nan=True)
             assert ok.all(), (c, a[~ok].head(), e[~ok].head())
         else:
-            xs = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in x]
-            ys = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in y]
+            xs = [None if _is_null(v) else v for v in x]
+            ys = [None if _is_null(v) else v for v in y]
             bad = [i for i, (p, q) in enumerate(zip(xs, ys)) if not _eq(p, q)]
             assert not bad, (c, [(xs[i], ys[i]) for i in bad[:5]])
 
 
+def _is_null(v) -> bool:
+    return v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and np.isnan(v))
+
+
 def _eq(p, q) -> bool:
     if p is None or q is None:
         return p is None and q is None

@@ -46,6 +46,7 @@ CASES = [
      ["batch_id", "product_code", "city_name", "capture_date"]),
     (feed.feed_target_key_check, feed.FEED_TARGET_KEY_CHECK_SQL, ["product_code", "city_name", "capture_date"]),
     (feed.feed_batch_report, feed.FEED_BATCH_REPORT_SQL, ["batch_id"]),
+    (feed.feed_city_coverage, feed.FEED_CITY_COVERAGE_SQL, ["batch_id", "product_code"]),
     (feed.ensure_tables, feed.ENSURE_TABLES_SQL, ["table_name", "position"]),
     (lab.quality_gate, lab.QUALITY_GATE_SQL, ["lot_id", "rule_no"]),
     (lab.check_required_columns, lab.CHECK_REQUIRED_COLUMNS_SQL, ["column_name"]),
