@@ -177,3 +177,13 @@ def price_changes(prices: DataFrame) -> DataFrame:
                (F.col("price") - F.col("previous_price")).cast("double") / F.col("previous_price").cast("double"))
         .alias("change_ratio"),
     )
+
+
+def city_price_spread(prices: DataFrame) -> DataFrame:
+    """Per product and report date: how many cities priced it, and the lowest, highest and median price."""
+    return prices.groupBy("product_name", "report_date").agg(
+        F.count(F.lit(1)).alias("n_cities"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.median(F.col("price").cast("double")).alias("median_price"),
+    )

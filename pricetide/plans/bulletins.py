@@ -116,6 +116,11 @@ def bulletin_price_changes(spark: SparkSession, folder: str) -> DataFrame:
     return Bu.price_changes(Tb.read_table(spark, folder, "wholesale_prices"))
 
 
+def bulletin_city_price_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product and report date: cities priced and the lowest, highest and median wholesale price."""
+    return Bu.city_price_spread(Tb.read_table(spark, folder, "wholesale_prices"))
+
+
 def wholesale_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the bulletin price table's unique key."""
     return Mg.key_violations(Tb.read_table(spark, folder, "wholesale_prices"), KEY, "source_file")
@@ -391,3 +396,8 @@ SELECT * FROM (
   FROM wholesale_prices
   WINDOW w AS (PARTITION BY product_name, city_name ORDER BY report_date)
 ) WHERE previous_date IS NOT NULL"""
+
+BULLETIN_CITY_PRICE_SPREAD_SQL = """
+SELECT product_name, report_date, count(*) AS n_cities, min(price) AS min_price, max(price) AS max_price,
+       quantile_cont(price::DOUBLE, 0.5) AS median_price
+FROM wholesale_prices GROUP BY product_name, report_date"""

@@ -39,6 +39,7 @@ CASES = [
     (bulletins.wholesale_key_check, bulletins.WHOLESALE_KEY_CHECK_SQL, ["product_name", "city_name", "report_date"]),
     (bulletins.ingest_bulletins, bulletins.INGEST_BULLETINS_SQL, ["file_name"]),
     (bulletins.bulletin_price_changes, bulletins.BULLETIN_PRICE_CHANGES_SQL, ["product_name", "city_name", "report_date"]),
+    (bulletins.bulletin_city_price_spread, bulletins.BULLETIN_CITY_PRICE_SPREAD_SQL, ["product_name", "report_date"]),
     (feed.scan_price_feed, feed.SCAN_PRICE_FEED_SQL,
      ["batch_id", "product_code", "city_name", "capture_date", "product_name", "average_price", "reject_reason"]),
     (feed.feed_duplicate_keys, feed.FEED_DUPLICATE_KEYS_SQL, ["batch_id", "product_code", "city_name", "capture_date"]),
