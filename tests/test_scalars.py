@@ -48,3 +48,19 @@ def test_footnote_and_suffix(spark):
 def test_hour_start_ignores_session_zone(spark):
     ts = dt.datetime(2024, 3, 1, 10, 59, 59)
     assert one(spark, S.hour_start, ts, "timestamp") == dt.datetime(2024, 3, 1, 10, 0)
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, sf0001):
+    from pricetide.plans import feed, market
+
+    def snapshot():
+        bars = market.trade_bars(spark, sf0001).selectExpr("symbol", "unix_micros(open_time) AS t", "close")
+        dates = feed.scan_price_feed(spark, sf0001).selectExpr("batch_id", "capture_date", "reject_reason")
+        return sorted(map(tuple, bars.collect())), sorted(map(tuple, dates.collect()), key=str)
+
+    before = snapshot()
+    spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
+    try:
+        assert snapshot() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
