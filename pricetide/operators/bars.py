@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.scalars import decimal_text_to_double, epoch_ms_to_timestamp, hour_start
@@ -163,3 +163,22 @@ def delivery_lateness(trades: DataFrame, late_after_hours: int = LATE_AFTER_HOUR
         F.count_if(F.col("_delay") >= late_after_hours).alias("late_trades"),
         F.max("_delay").alias("max_delay_hours"),
     )
+
+
+def volume_profile(bars: DataFrame) -> DataFrame:
+    """Per symbol and UTC hour of day: the average share of the day's volume traded in that hour.
+
+    Days whose total volume is 0 are left out.  Each (symbol, day) holds at
+    most 24 bars, so the day totals are a bounded window.
+    """
+    micros = F.unix_micros("open_time")
+    day = F.floor(micros / 86_400_000_000)
+    hour = (F.pmod(micros, F.lit(86_400_000_000)) / 3_600_000_000).cast("int")
+    daily = bars.select("symbol", day.alias("_day"), hour.alias("hour_of_day"), "volume")
+    total = F.sum("volume").over(Window.partitionBy("symbol", "_day"))
+    shares = daily.select("symbol", "_day", "hour_of_day", (F.col("volume") / total).alias("_share")).where(
+        F.col("_share").isNotNull() & ~F.isnan("_share")
+    )
+    return shares.groupBy("symbol", "hour_of_day").agg(
+        F.count(F.lit(1)).alias("n_days"), F.avg("_share").alias("avg_volume_share")
+    )

@@ -73,6 +73,11 @@ def trade_delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return B.delivery_lateness(read_table(spark, folder, "trades"))
 
 
+def kline_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol and UTC hour of day, the average share of the day's volume (when each market trades)."""
+    return B.volume_profile(_bars(spark, folder))
+
+
 def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of missing hours between consecutive downloaded bars of each symbol (outages)."""
     return I.series_gaps(_bars(spark, folder))
@@ -224,6 +229,16 @@ SELECT symbol, to_timestamp(floor(epoch(trade_time) / 86400) * 86400) AS trade_d
 FROM first GROUP BY 1, 2
 """
 
+KLINE_VOLUME_PROFILE_SQL = "WITH" + _BARS_CTE + """,
+shares AS (
+  SELECT symbol, floor((epoch(open_time) % 86400) / 3600) AS hour_of_day,
+         volume / sum(volume) OVER (PARTITION BY symbol, floor(epoch(open_time) / 86400)) AS share
+  FROM bars
+)
+SELECT symbol, hour_of_day::INT AS hour_of_day, count(*) AS n_days, avg(share) AS avg_volume_share
+FROM shares WHERE share IS NOT NULL AND NOT isnan(share) GROUP BY symbol, hour_of_day
+"""
+
 BAR_GAPS_SQL = "WITH" + _BARS_CTE + """,
 stepped AS (
   SELECT symbol, open_time, lag(open_time) OVER (PARTITION BY symbol ORDER BY open_time) AS prev FROM bars

@@ -19,6 +19,7 @@ CASES = [
     (market.chronological_split, market.CHRONOLOGICAL_SPLIT_SQL, ["symbol", "open_time"]),
     (market.latest_bar_per_symbol, market.LATEST_BAR_SQL, ["symbol"]),
     (market.bar_gaps, market.BAR_GAPS_SQL, ["symbol", "gap_start"]),
+    (market.kline_volume_profile, market.KLINE_VOLUME_PROFILE_SQL, ["symbol", "hour_of_day"]),
     (market.trade_delivery_lateness, market.TRADE_DELIVERY_LATENESS_SQL, ["symbol", "trade_day"]),
     (market.kline_download_revisions, market.KLINE_REVISIONS_SQL, ["symbol", "open_time"]),
     (market.scan_klines, market.SCAN_KLINES_SQL, ["symbol", "open_time", "fetched_at"]),
