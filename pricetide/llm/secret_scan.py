@@ -27,7 +27,8 @@ WINDOW = 20
 CLASSES = {
     "entropy_hex": (r"(?<![A-Za-z0-9+/_=-])[0-9A-F]{20,}+(?![A-Za-z0-9+/_=-])", "0123456789ABCDEF", 3.0),
     "entropy_base64": (
-        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]+",
+        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])"
+        r"(?![0-9A-F]+(?![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]+",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.9,
     ),
 }

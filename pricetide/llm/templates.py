@@ -214,12 +214,14 @@ def fold(node: object, filters: Filters) -> object:
                 break
         return Choice(tuple(cases))
     if isinstance(node, tuple):
-        nodes: list = []
+        inner: list = []
         for x in (fold(x, filters) for x in node):
+            decided = isinstance(x, Choice) and (not x.cases or isinstance(x.cases[0][0], Constant))
+            inner += (x.cases[0][1] if x.cases else ()) if decided else (x,)
+        nodes: list = []
+        for x in inner:
             constant = isinstance(x, Output) and isinstance(x.value, Constant)
-            if isinstance(x, Choice) and (not x.cases or x.cases[0][0] == Constant(True)):
-                nodes += x.cases[0][1] if x.cases else ()
-            elif constant and nodes and isinstance(nodes[-1], Output) and isinstance(nodes[-1].value, Constant):
+            if constant and nodes and isinstance(nodes[-1], Output) and isinstance(nodes[-1].value, Constant):
                 nodes[-1] = Output(Constant(_text(nodes[-1].value.value) + _text(x.value.value)))
             elif not constant or _text(x.value.value):
                 nodes.append(x)
