@@ -15,13 +15,18 @@ from pricetide.functions.scalars import epoch_ms_to_timestamp
 
 MIN_BARS = 31  # fewest bars a request needs (30 warm-up bars plus the one scored)
 BAR_FIELDS = ["open_time", "open", "high", "low", "close", "volume"]
-BODY_SCHEMA = "struct<data: array<string>>"
+BODY_SCHEMA = "array<struct<data: array<string>>>"
 BAR_SCHEMA = "struct<open_time: bigint, open: double, high: double, low: double, close: double, volume: double>"
+# Standard JSON only: no NaN or Infinity, as text or bare, and no single quotes.
+STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def _elements(requests: DataFrame) -> DataFrame:
-    return requests.select("request_id", F.from_json("body", BODY_SCHEMA).alias("_j")).select(
-        "request_id", F.col("_j.data").alias("_data")
+    """The bars of each body as texts; NULL unless the body is one JSON object and nothing more."""
+    # Read as the only element of an array, a body with anything after its object is seen to be wrong.
+    read = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), BODY_SCHEMA, STRICT)
+    return requests.select("request_id", read.alias("_j")).select(
+        "request_id", F.when(F.size("_j") == 1, F.get("_j", F.lit(0))["data"]).alias("_data")
     )
 
 
@@ -30,7 +35,7 @@ def scan_requests(requests: DataFrame) -> DataFrame:
     exploded = _elements(requests).where(F.col("_data").isNotNull()).select(
         "request_id", F.posexplode("_data").alias("pos", "_el")
     )
-    bar = F.from_json("_el", BAR_SCHEMA)
+    bar = F.from_json("_el", BAR_SCHEMA, STRICT)
     return exploded.select(
         "request_id",
         F.col("pos").cast("int").alias("pos"),
@@ -40,7 +45,7 @@ def scan_requests(requests: DataFrame) -> DataFrame:
 
 
 def _status(data: str = "_data"):
-    bars = F.transform(data, lambda el: F.from_json(el, BAR_SCHEMA))
+    bars = F.transform(data, lambda el: F.from_json(el, BAR_SCHEMA, STRICT))
     complete = F.forall(
         bars, lambda b: b.isNotNull() & F.coalesce(
             b["open_time"].isNotNull() & b["open"].isNotNull() & b["high"].isNotNull()
@@ -65,7 +70,7 @@ def valid_request_bars(requests: DataFrame) -> DataFrame:
     """Bars of requests whose status is ok, parsed once and exploded in array order (no join)."""
     ok = _elements(requests).where(_status() == "ok")
     exploded = ok.select("request_id", F.posexplode("_data").alias("pos", "_el"))
-    bar = F.from_json("_el", BAR_SCHEMA)
+    bar = F.from_json("_el", BAR_SCHEMA, STRICT)
     return exploded.select(
         "request_id",
         F.col("pos").cast("int").alias("pos"),

@@ -58,3 +58,17 @@ def test_last_feature_row_matches_brute_force(spark, n):
     assert len(row) == 1
     assert row[0].SMA_10 == pytest.approx(s10) and row[0].SMA_30 == pytest.approx(s30)
     assert row[0].RSI == pytest.approx(rsi)
+
+
+def test_bodies_that_only_lenient_readers_accept_are_refused(spark):
+    """Made-up bodies: text or bare words for numbers, single quotes, and text after the object."""
+    good = json.dumps({"data": bars(31)})
+    not_a_number, endless = bars(31), bars(31)
+    not_a_number[3]["close"], endless[3]["close"] = "NaN", "Infinity"
+    bare = good.replace('"volume": 1.5', '"volume": NaN', 1)
+    bodies = [json.dumps({"data": not_a_number}), json.dumps({"data": endless}), bare, good.replace('"', "'"), good + " x", good]
+    got = {r.request_id: r.status for r in validate_requests(frame(spark, bodies)).collect()}
+    assert got[0] == got[1] == "bad_bar"
+    assert got[2] in ("bad_bar", "bad_json") and got[3] == got[4] == "bad_json" and got[5] == "ok"
+    closes = {(r.request_id, r.pos): r.close for r in scan_requests(frame(spark, bodies[:2])).collect()}
+    assert closes[0, 3] is None and closes[1, 3] is None
