@@ -70,8 +70,7 @@ def round_money(text: Column | str) -> Column:
     has more integer digits than a decimal can hold.
     """
     t = col_(text)
-    exact = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("decimal(38,10)"))
-    return F.round(exact, 2).try_cast("decimal(38,2)")
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("decimal(38,2)"))
 
 
 def money_overflows(rounded: Column | str) -> Column:

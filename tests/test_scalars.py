@@ -64,3 +64,10 @@ def test_results_do_not_depend_on_the_session_zone(spark, sf0001):
         assert snapshot() == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_money_is_rounded_once(spark):
+    texts = ["12.344999999999999", "12.345", "-0.005", "7", "1e3", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [str(r[0]) for r in df.orderBy("i").select(S.round_money("t")).collect()]
+    assert got == ["12.34", "12.35", "-0.01", "7.00", "None", "None"]

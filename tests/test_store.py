@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from pricetide.sources import snapshots
 from pricetide.sources.store import PartitionedTable, TableStore
 
 SCHEMA = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("part", T.IntegerType())])
@@ -29,3 +30,10 @@ def test_partition_overwrite_touches_only_given_partitions(spark):
     table.overwrite_partitions(spark.createDataFrame([(20, 2), (21, 2)], SCHEMA))
     assert sorted((r.k, r.part) for r in table.read().collect()) == [(1, 1), (3, 3), (20, 2), (21, 2)]
     assert table.meta() == {"last": 1}
+
+
+def test_csv_keeps_text_as_it_is(spark, tmp_path):
+    symbols = ["B ", " B", "", None, 'a "quoted", one', "\\"]
+    schema = T.StructType([T.StructField("i", T.IntegerType()), T.StructField("s", T.StringType())])
+    snapshots.write_csv(spark.createDataFrame(list(enumerate(symbols)), schema), f"{tmp_path}/snapshot")
+    assert [r.s for r in snapshots.read_csv(spark, f"{tmp_path}/snapshot", schema).orderBy("i").collect()] == symbols
