@@ -30,14 +30,21 @@ def _samples(spark: SparkSession, folder: str) -> DataFrame:
     return Tb.read_table(spark, folder, "lab_samples")
 
 
+def _given_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """The samples with the columns that their file has, so that a missing one is seen."""
+    given = spark.read.parquet(Tb.table_path(folder, "lab_samples")).columns
+    samples = _samples(spark, folder)
+    return samples.select(*[c for c in samples.columns if c in given])
+
+
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """The five data-quality rules per lot, with observed values and the first failure."""
-    return Q.gate(_samples(spark, folder))
+    return Q.gate(_given_samples(spark, folder))
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the lab sample table has every column the classifier needs."""
-    return Q.required_columns(spark, _samples(spark, folder))
+    return Q.required_columns(spark, _given_samples(spark, folder))
 
 
 def check_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +74,7 @@ def complete_rows(df: DataFrame) -> DataFrame:
 def fit_logistic_classifier(spark: SparkSession, folder: str, c: float = 1.0, max_iter: int = 3000) -> DataFrame:
     """One multinomial logistic regression on all clean samples of passing lots; per-class results."""
     samples = _samples(spark, folder)
-    passing = Q.gate_outcome(Q.gate(samples)).where(F.col("failed_rule").isNull()).select("lot_id")
+    passing = Q.gate_outcome(Q.gate(_given_samples(spark, folder))).where(F.col("failed_rule").isNull()).select("lot_id")
     train = complete_rows(samples.join(passing, "lot_id", "left_semi"))
     shared_root(spark)
     train = train.checkpoint()
@@ -102,10 +109,10 @@ def train_validated_classifier_job(spark: SparkSession, input_folder: str, store
         F.count_if(F.col("split") == "test").alias("n_test"),
         F.count_if(missing_other).alias("_gaps"),
     )
-    status = materialise(Q.gate_outcome(Q.gate(samples)).join(per_lot, "lot_id", "left").select(
+    status = materialise(Q.gate_outcome(Q.gate(_given_samples(spark, input_folder))).join(per_lot, "lot_id", "left").select(
         "lot_id", "failed_rule", "n_train", "n_test",
         F.when(F.col("failed_rule").isNotNull(), F.lit("gate_failed"))
-        .when(F.col("_gaps") > 0, F.lit("train_failed"))
+        .when((F.col("_gaps") > 0) | (F.col("n_train") == 0), F.lit("train_failed"))
         .otherwise(F.lit("trained")).alias("status"),
     ))
     trained = split.join(status.where(F.col("status") == "trained").select("lot_id"), "lot_id", "left_semi")

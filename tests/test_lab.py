@@ -8,6 +8,7 @@ import random
 import pytest
 
 from pricetide.operators import quality as Q
+from pricetide.plans import lab
 from pricetide.sources import tables as Tb
 
 
@@ -94,3 +95,14 @@ def test_grouped_fit_runs_per_lot(spark):
     assert set(fitted) == {1, 2}
     assert (fitted[1].n_train, fitted[1].n_test) == (42, 18)
     assert fitted[2].accuracy > 0.8
+
+
+def test_required_columns_come_from_the_file(spark, tmp_path):
+    rows = [(1, 7, 13.0, 100.0, 1)]
+    spark.createDataFrame(rows, "sample_id long, lot_id long, alcohol double, magnesium double, target int").write.parquet(
+        f"{tmp_path}/lab_samples.parquet"
+    )
+    present = {r.column_name: r.present for r in lab.check_required_columns(spark, str(tmp_path)).collect()}
+    assert present == {"alcohol": True, "malic_acid": False, "ash": False, "magnesium": True, "target": True}
+    failed = lab.quality_gate(spark, str(tmp_path)).where("first_failure").collect()
+    assert [(r.lot_id, r.rule) for r in failed] == [(7, "required_columns")]
