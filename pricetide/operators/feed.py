@@ -194,7 +194,9 @@ def planned_inserts(target: DataFrame, rows: DataFrame) -> DataFrame:
 
 def number_inserts(inserts: DataFrame, start: Column) -> DataFrame:
     """Dense ids start+1.. in batch order; order inside a batch follows a hash of the row."""
-    bucket = F.pmod(F.xxhash64(*KEY, "product_name"), F.lit(ID_BUCKETS))
+    # Names may be spelt differently in later batches, so they only order rows without a whole key.
+    name = F.when(~_key_complete(), F.col("product_name"))
+    bucket = F.pmod(F.xxhash64(*KEY, name), F.lit(ID_BUCKETS))
     block = F.struct(F.col("_insert_batch"), bucket.alias("_b"))
     order = F.struct("_insert_batch", *KEY, "product_name", "average_price", F.xxhash64(F.struct(*KEY)))
     numbered = number_series(inserts.withColumn("_order", order), [], "_order", block)

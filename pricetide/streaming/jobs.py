@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide.operators import bars as B
+from pricetide.operators import feed as Fd
 from pricetide.operators import indicators as I
 from pricetide.operators import merge as Mg
 from pricetide.plans import bulletins as Pb
@@ -148,6 +149,7 @@ def stream_trend_features(spark: SparkSession, klines: DataFrame, store_root: st
 # --- bulletin files as they land ----------------------------------------------------------
 
 BULLETIN_RESULTS = "bulletin_results"
+BULLETIN_CLAIMS = "bulletin_claims"  # files that the stream has begun to load
 
 
 def stream_bulletins(spark: SparkSession, listings: DataFrame,
@@ -167,14 +169,18 @@ def stream_bulletins(spark: SparkSession, listings: DataFrame,
     Pb.ensure_bulletin_tables(store)
     schema = "file_name string, status string, row_count int, skipped int, rejected int, archived boolean"
     store.create_if_absent(BULLETIN_RESULTS, spark.createDataFrame([], schema).schema)
+    store.create_if_absent(BULLETIN_CLAIMS, spark.createDataFrame([], "file_name string").schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _done(store, BULLETIN_RESULTS, batch_id):
             return
         log = store.read(Pb.LOG_TABLE)
         xls = batch.where(F.col("file_name").endswith(".xls"))
-        unfinished = xls.join(log.where(F.col("status") == "processing").select("file_name"), "file_name", "left_semi")
-        files = Mg.new_files(xls, log).unionByName(unfinished)
+        begun = log.where(F.col("status") == "processing").join(store.read(BULLETIN_CLAIMS), "file_name", "left_semi")
+        files = materialise(
+            Mg.new_files(xls, log).unionByName(xls.join(begun.select("file_name"), "file_name", "left_semi"))
+        )
+        store.append(BULLETIN_CLAIMS, files.select("file_name"))
         batch_cells = cells(files) if callable(cells) else cells
         result = Pb.load_bulletin_files(
             spark, files.drop("path") if "path" in files.columns else files, batch_cells, store, now,
@@ -190,22 +196,39 @@ def stream_bulletins(spark: SparkSession, listings: DataFrame,
 
 # --- price-feed batches as they arrive ----------------------------------------------------
 
+APPLIED, LATEST = "applied_micro_batch", "latest_micro_batch"
+
 
 def stream_price_feed(spark: SparkSession, records: DataFrame, input_folder: str, store_root: str,
                       checkpoint: str, now: dt.datetime) -> DataFrame:
-    """Upsert feed batches as they arrive; the table snapshot records the last batch applied.
+    """Upsert feed batches as they arrive; the table records the last batch applied.
 
-    A replayed micro-batch only holds batch ids at or below the recorded one,
-    so nothing is applied twice.
+    A feed batch may be spread over several micro-batches, so these only store
+    their rows.  Whole batches are applied in order once the stream has caught
+    up.  Rows of a batch that was applied in an earlier run come too late and
+    are kept in the quarantine table.
     """
     store = TableStore(spark, store_root, seed=input_folder, schemas=Tb.SCHEMAS)
     Pf.ensure_feed_tables(store)
 
+    schema = T.StructType([*records.schema.fields, T.StructField(MICRO_BATCH, T.LongType())])
+    pending = PartitionedTable(spark, f"{store.root}/feed_pending", MICRO_BATCH, schema)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = Pf.target_table(store).meta().get(Pf.LAST_BATCH)
-        Pf.apply_feed_batches(spark, store, batch, now, last)
+        pending.overwrite_partitions(batch.withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint")))
+        pending.set_meta({APPLIED: pending.meta().get(APPLIED, -1), LATEST: batch_id})
 
     run_available(records, handle, checkpoint)
+    state = pending.meta()
+    if state and state[LATEST] > state[APPLIED]:
+        rows = pending.read().where(F.col(MICRO_BATCH) > state[APPLIED]).drop(MICRO_BATCH)
+        last = Pf.target_table(store).meta().get(Pf.LAST_BATCH)
+        if last is not None:
+            late = rows.where(F.col("batch_id") <= last)
+            reason = F.coalesce("reject_reason", F.lit("late_batch"))
+            store.append(Pf.QUARANTINE, Fd.normalise(late).withColumn("reject_reason", reason))
+        Pf.apply_feed_batches(spark, store, rows, now, last)
+        pending.set_meta({APPLIED: state[LATEST], LATEST: state[LATEST]})
     return Pf.read_target(store)
 
 

@@ -103,3 +103,16 @@ def test_bulletin_stream_over_a_landing_folder(spark):
     assert second["d.xls"] == ("success", 0)
     assert sorted(os.listdir(archive)) == ["a.xls", "d.xls"]
     assert sorted(os.listdir(landing)) == ["b.xls", "c.tmp"]
+
+
+def test_a_feed_batch_split_over_micro_batches_is_applied_whole(spark, sf0001, tmp_path):
+    records = spark.read.parquet(f"{sf0001}/feed_records.parquet")
+    parts = f"{tmp_path}/parts"
+    # Each file is a micro-batch of its own and holds some rows of every batch.
+    for part in range(2):
+        records.where(F.pmod(F.xxhash64("codProducto", "ciudad"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(parts)
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).parquet(parts)
+    now = dt.datetime(2025, 2, 1)
+    got = jobs.stream_price_feed(spark, stream, sf0001, f"{tmp_path}/store", f"{tmp_path}/checkpoint", now)
+    want = Pf.resume_price_feed_job(spark, sf0001, f"{tmp_path}/batch", now)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
