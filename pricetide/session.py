@@ -8,7 +8,6 @@ as in a local test session, is a private folder created and registered.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -43,6 +42,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the whole cluster shares")
     if not root:
         root = tempfile.mkdtemp(prefix="pricetide-")
         spark.sparkContext.setCheckpointDir(root)
@@ -52,8 +53,8 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared root for one job run."""
     path = f"{shared_root(spark)}/pricetide/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 
