@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricetide.llm.words import find_words, mix, ranges, text_slices, window_hashes
+from pricetide.llm.words import find_words, mix, text_slices, window_hashes
 
 SHINGLE_WORDS = 5
 SAMPLES = 64

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.words import Words, find_words, list_column, mix, ranges, text_rows, text_slices
+from pricetide.llm.words import Words, find_words, list_column, mix, ranges, text_bytes, text_rows, text_slices
 
 #: Documents of a slice, handled together in one task.
 SLICE_DOCS = 1000
@@ -167,8 +167,6 @@ def _kept_words(table: pa.Table, later: pa.Table, window: int) -> pa.Table:
 
 def joined_words(texts: pa.Array, kept: np.ndarray) -> pa.Array:
     """The kept words of every text, joined by single blanks."""
-    from pricetide.llm.words import text_bytes
-
     words, (data, _) = find_words(texts), text_bytes(texts)
     sizes = (words.ends - words.starts + 1)[kept]
     places = np.minimum(ranges(words.starts[kept], sizes), max(len(data) - 1, 0))

@@ -5,8 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from conftest import texts
 from pricetide.llm.components import connected_components
 from pricetide.llm.line_dedup import remove_repeated_lines
