@@ -1,7 +1,7 @@
 """Price-feed jobs: normalise daily batches, quarantine bad ones, upsert the keyed city table.
 
-The upsert writes the whole new table as the next snapshot and records the
-last applied batch id with it, so a stopped run resumes exactly after the
+The upsert replaces the capture months a batch touches and records the last
+applied batch id in the same commit, so a stopped run resumes exactly after the
 last batch applied and a replayed batch is never applied twice.
 """
 
@@ -22,6 +22,7 @@ from pricetide.sources.store import PartitionedTable, TableStore
 
 TARGET, STAGING, QUARANTINE = "feed_prices", "feed_prices_staging", "feed_quarantine"
 LAST_BATCH, MAX_ID, MONTH = "last_batch_id", "max_id", "capture_month"
+TARGET_VERSION = "target_version"
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,48 +86,66 @@ def target_table(store: TableStore) -> PartitionedTable:
     table = PartitionedTable(store.spark, f"{store.root}/{TARGET}", MONTH, schema)
     if not table.exists():
         start = store.read(TARGET) if store.exists(TARGET) else store.spark.createDataFrame([], Tb.FEED_PRICES)
-        table.overwrite_partitions(start.withColumn(MONTH, Fd.capture_month()))
         top = start.agg(F.max("id")).first()[0]
-        table.set_meta({LAST_BATCH: None, MAX_ID: int(top or 0)})
+        table.commit({LAST_BATCH: None, MAX_ID: int(top or 0)}, start.withColumn(MONTH, Fd.capture_month()))
     return table
 
 
+def quarantine_table(store: TableStore) -> PartitionedTable:
+    """Refused feed rows, partitioned by the version of the price table that their run led to.
+
+    A run that stopped before its commit and is repeated leads to the same
+    version, so it replaces its own rows and none is kept twice.
+    """
+    schema = T.StructType([*Fd.normalise(store.spark.createDataFrame([], Tb.FEED_RECORDS)).schema.fields,
+                           T.StructField(TARGET_VERSION, T.IntegerType())])
+    return PartitionedTable(store.spark, f"{store.root}/{QUARANTINE}", TARGET_VERSION, schema)
+
+
 def read_target(store: TableStore) -> DataFrame:
     return target_table(store).read().select(*Fd.TABLE_COLUMNS)
 
 
 def apply_feed_batches(spark: SparkSession, store: TableStore, records: DataFrame, now: dt.datetime,
-                       after_batch: int | None = None) -> DataFrame:
+                       after_batch: int | None = None, late: DataFrame | None = None,
+                       position: dict | None = None) -> DataFrame:
     """Apply every batch in ``records`` with a batch id above ``after_batch``, in order.
 
     Failing batches (a bad value or a repeated key) change nothing and land in
-    the quarantine table; the rest are upserted in one pass.  Only the capture
-    months the batches touch are read and rewritten; the table's marker then
-    records the highest batch id seen and the highest id.  Returns the table.
+    the quarantine table, as do the records in ``late``; the rest are upserted
+    in one pass.  Only the capture months the batches touch are read and
+    replaced; the same commit records the highest batch id seen, the highest id
+    and ``position``, the caller's own place in its input.  Returns the table.
     """
     table = target_table(store)
+    applied = table.meta() | (position or {})
     pending = records if after_batch is None else records.where(F.col("batch_id") > after_batch)
-    normalised = Fd.normalise(pending)
-    seen = normalised.agg(F.max("batch_id").alias("b"), F.count(F.lit(1)).alias("n")).first()
-    if seen is None or not seen["n"]:
+    normalised = materialise(Fd.normalise(pending))
+    refused = normalised.join(Fd.failed_batches(normalised), "batch_id", "left_semi")
+    if late is not None:
+        reason = F.coalesce("reject_reason", F.lit("late_batch"))
+        refused = refused.unionByName(Fd.normalise(late).withColumn("reject_reason", reason))
+    quarantine_table(store).commit({}, refused.withColumn(TARGET_VERSION, F.lit(table.version() + 1)))
+    newest = normalised.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        if position:
+            table.commit(applied)
         return read_target(store)
-    store.commit(STAGING, Fd.staging_rows(normalised), {LAST_BATCH: seen["b"]})
-    store.append(QUARANTINE, normalised.join(Fd.failed_batches(normalised), "batch_id", "left_semi"))
+    store.commit(STAGING, Fd.staging_rows(normalised), {LAST_BATCH: newest})
     rows = Fd.valid_rows(normalised).withColumn(MONTH, Fd.capture_month())
     months = rows.select(MONTH).distinct()
     current = table.read()
     # Months the batches touch (an equi-join on the partition column, so only
     # those partitions are read), plus the small partition of undated rows.
     touched = current.join(months, MONTH, "left_semi").unionByName(current.where(F.col(MONTH).isNull()))
-    start_id = F.lit(table.meta().get(MAX_ID) or 0).cast("bigint")
+    start_id = F.lit(applied.get(MAX_ID) or 0).cast("bigint")
     merged = materialise(
         Fd.upsert(touched.drop(MONTH), rows.drop(MONTH), audit_time(now), start_id).withColumn(
             MONTH, Fd.capture_month()
         )
     )
     top = merged.agg(F.max("id")).first()[0]
-    table.overwrite_partitions(merged)
-    table.set_meta({LAST_BATCH: seen["b"], MAX_ID: max(int(top or 0), int(table.meta().get(MAX_ID) or 0))})
+    table.commit(applied | {LAST_BATCH: newest, MAX_ID: max(int(top or 0), int(applied.get(MAX_ID) or 0))}, merged)
     return read_target(store)
 
 

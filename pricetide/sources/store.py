@@ -160,15 +160,17 @@ class TableStore:
 
 
 class PartitionedTable:
-    """A Parquet table folder partitioned by one column and updated partition by partition.
-
-    An upsert rewrites only the partitions it touches (Spark's dynamic
-    partition overwrite), so the cost of a batch follows the batch, not the
-    table.  A small JSON marker beside the data records what has been applied
-    (for example the last batch id and the highest id), written after the data.
+    """A Parquet table partitioned by one column and replaced partition by partition.
+
+    A commit writes the partitions it replaces to a new folder and then one
+    small manifest, which names the current folder of every partition and what
+    the table has applied (for example the last batch id).  Readers take the
+    newest manifest, so rows and marker change together or not at all, and the
+    cost of a batch follows the batch, not the table.  There is one writer at a
+    time.  Folders that the newest manifest no longer names stay on disk.
     """
 
-    MARKER = "_applied.json"
+    COMMIT = "commit_no"
 
     def __init__(self, spark: SparkSession, path: str, column: str, schema: T.StructType):
         self.spark = spark
@@ -176,34 +178,48 @@ class PartitionedTable:
         self.column = column
         self.schema = schema
 
-    @property
-    def data_path(self) -> str:
-        return f"{self.path}/data"
+    def version(self) -> int:
+        """Number of the newest commit; 0 before the first."""
+        names = list_children(self.spark, f"{self.path}/manifests")
+        return max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
 
     def exists(self) -> bool:
-        return path_exists(self.spark, f"{self.path}/{self.MARKER}")
+        return self.version() > 0
+
+    def _manifest(self) -> dict:
+        version = self.version()
+        if not version:
+            return {"partitions": {}, "applied": {}}
+        return json.loads(read_text(self.spark, f"{self.path}/manifests/{version:09d}.json"))
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.data_path)
+        partitions = self._manifest()["partitions"]
+        if not partitions:
+            return self.spark.createDataFrame([], self.schema)
+        folders = [f"{self.path}/data/{self.COMMIT}={number}/{name}" for name, number in partitions.items()]
+        reader = self.spark.read.schema(self.schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*folders).select(*self.schema.fieldNames())
 
     def meta(self) -> dict:
-        if not self.exists():
-            return {}
-        return json.loads(read_text(self.spark, f"{self.path}/{self.MARKER}"))
-
-    def set_meta(self, meta: dict) -> None:
-        write_text(self.spark, f"{self.path}/{self.MARKER}", json.dumps(meta, default=str))
+        """What the newest commit says has been applied."""
+        return self._manifest()["applied"]
 
-    def overwrite_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``; all others stay as they are.
+    def commit(self, applied: dict, rows: DataFrame | None = None) -> None:
+        """Replace exactly the partitions present in ``rows`` and record ``applied``, in one step.
 
         A rebalance by the partition column lets AQE write few files per
         partition while still splitting an oversized partition across tasks.
         """
-        (
-            df.hint("rebalance", self.column)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.column)
-            .parquet(self.data_path)
-        )
+        partitions = self._manifest()["partitions"]
+        # A stopped run may have left a folder without a manifest, so both are counted.
+        written = [int(n.split("=")[1]) for n in list_children(self.spark, f"{self.path}/data") if "=" in n]
+        number = max([self.version(), *written]) + 1
+        if rows is not None:
+            folder = f"{self.path}/data/{self.COMMIT}={number}"
+            rows.hint("rebalance", self.column).write.partitionBy(self.column).parquet(folder)
+            partitions |= {n: number for n in list_children(self.spark, folder) if n.startswith(f"{self.column}=")}
+        manifest = f"{self.path}/manifests/{number:09d}.json"
+        write_text(self.spark, f"{manifest}.new", json.dumps({"partitions": partitions, "applied": applied}, default=str))
+        fs, new = _jvm_path(self.spark, f"{manifest}.new")
+        if not fs.rename(new, _jvm_path(self.spark, manifest)[1]):
+            raise OSError(f"could not commit {manifest}")

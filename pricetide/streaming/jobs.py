@@ -72,9 +72,6 @@ def stream_trade_bars(spark: SparkSession, trades: DataFrame, store_root: str, c
     store.create_if_absent(TRADES_SEEN, seen_schema, partition_by=["day"])
     bar_schema = B.trade_bars(spark.createDataFrame([], Tb.TRADES)).withColumn("day", F.lit(0)).schema
     bars = PartitionedTable(spark, f"{store_root}/{TRADE_BARS}", "day", bar_schema)
-    if not bars.exists():
-        bars.overwrite_partitions(spark.createDataFrame([], bar_schema))
-        bars.set_meta({})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         last = bars.meta().get(MICRO_BATCH)
@@ -89,8 +86,7 @@ def stream_trade_bars(spark: SparkSession, trades: DataFrame, store_root: str, c
         days = batch.select("day").distinct()
         day_trades = store.read(TRADES_SEEN).join(days, "day", "left_semi").drop("day")
         rebuilt = B.trade_bars(day_trades).withColumn("day", _utc_day("open_time"))
-        bars.overwrite_partitions(rebuilt)
-        bars.set_meta({MICRO_BATCH: batch_id})
+        bars.commit({MICRO_BATCH: batch_id}, rebuilt)
         batch.unpersist()
 
     run_available(trades, handle, checkpoint)
@@ -121,10 +117,6 @@ def stream_trend_features(spark: SparkSession, klines: DataFrame, store_root: st
     empty_bars = B.ingest_bars(spark.createDataFrame([], Tb.KLINES))
     feature_schema = I.trend_features(empty_bars).withColumn("bucket", F.lit(0)).schema
     features = PartitionedTable(spark, f"{store_root}/{FEATURES}", "bucket", feature_schema)
-    for table, schema in ((latest, kline_schema), (features, feature_schema)):
-        if not table.exists():
-            table.overwrite_partitions(spark.createDataFrame([], schema))
-            table.set_meta({})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         last = features.meta().get(MICRO_BATCH)
@@ -136,10 +128,9 @@ def stream_trend_features(spark: SparkSession, klines: DataFrame, store_root: st
         merged = materialise(
             B.latest_klines(current.unionByName(batch)).select(*kline_schema.fieldNames())
         )
-        latest.overwrite_partitions(merged)
+        latest.commit({MICRO_BATCH: batch_id}, merged)
         rebuilt = I.trend_features(B.ingest_bars(merged.drop("bucket"))).withColumn("bucket", _bucket())
-        features.overwrite_partitions(rebuilt)
-        features.set_meta({MICRO_BATCH: batch_id})
+        features.commit({MICRO_BATCH: batch_id}, rebuilt)
         batch.unpersist()
 
     run_available(klines, handle, checkpoint)
@@ -215,20 +206,15 @@ def stream_price_feed(spark: SparkSession, records: DataFrame, input_folder: str
     pending = PartitionedTable(spark, f"{store.root}/feed_pending", MICRO_BATCH, schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        pending.overwrite_partitions(batch.withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint")))
-        pending.set_meta({APPLIED: pending.meta().get(APPLIED, -1), LATEST: batch_id})
+        pending.commit({LATEST: batch_id}, batch.withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint")))
 
     run_available(records, handle, checkpoint)
-    state = pending.meta()
-    if state and state[LATEST] > state[APPLIED]:
-        rows = pending.read().where(F.col(MICRO_BATCH) > state[APPLIED]).drop(MICRO_BATCH)
-        last = Pf.target_table(store).meta().get(Pf.LAST_BATCH)
-        if last is not None:
-            late = rows.where(F.col("batch_id") <= last)
-            reason = F.coalesce("reject_reason", F.lit("late_batch"))
-            store.append(Pf.QUARANTINE, Fd.normalise(late).withColumn("reject_reason", reason))
-        Pf.apply_feed_batches(spark, store, rows, now, last)
-        pending.set_meta({APPLIED: state[LATEST], LATEST: state[LATEST]})
+    latest, done = pending.meta().get(LATEST, -1), Pf.target_table(store).meta()
+    if latest > done.get(APPLIED, -1):
+        rows = pending.read().where(F.col(MICRO_BATCH) > done.get(APPLIED, -1)).drop(MICRO_BATCH)
+        last = done.get(Pf.LAST_BATCH)
+        late = None if last is None else rows.where(F.col("batch_id") <= last)
+        Pf.apply_feed_batches(spark, store, rows, now, last, late, {APPLIED: latest})
     return Pf.read_target(store)
 
 

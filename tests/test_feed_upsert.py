@@ -7,7 +7,10 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from pricetide.plans import feed as Pf
+from pricetide.sources import store as store_module
 from pricetide.sources import tables as Tb
 from pricetide.sources.store import TableStore
 
@@ -62,7 +65,7 @@ def test_repeated_key_fails_whole_batch(spark):
     ])
     got = table(Pf.ingest_price_feed_job(spark, inputs, store, NOW))
     assert got == [TARGET_ROW[:6]]
-    quarantine = TableStore(spark, store).read(Pf.QUARANTINE).collect()
+    quarantine = Pf.quarantine_table(TableStore(spark, store)).read().collect()
     assert {r.reject_reason for r in quarantine} == {"duplicate_key", None}
 
 
@@ -96,3 +99,27 @@ def test_resume_equals_uninterrupted_run(spark):
     spark.createDataFrame([(b, NOW, *r) for b, r in records], Tb.FEED_RECORDS).write.mode("overwrite").parquet(
         f"{inputs2}/feed_records.parquet")
     assert table(Pf.resume_price_feed_job(spark, inputs2, store2, NOW)) == whole
+
+
+def test_run_stopped_before_its_commit_is_repeated_whole(spark, monkeypatch):
+    records = [
+        (1, (1, "Papa", "Cali", "2024-03-01", "11")),
+        (1, (3, "Lulo", None, "2024-03-01", "8")),
+        (2, (4, "Mango", "Cali", "2024-03-02", "n.d.")),
+    ]
+    inputs, store = setup(spark, records)
+    write = store_module.write_text
+
+    def stop_at_price_table(session, path, text):
+        if f"/{Pf.TARGET}/manifests/000000002" in path:
+            raise KeyboardInterrupt
+        write(session, path, text)
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(store_module, "write_text", stop_at_price_table)
+        Pf.resume_price_feed_job(spark, inputs, store, NOW)
+    assert table(Pf.read_target(TableStore(spark, store, seed=inputs))) == [TARGET_ROW[:6]]
+    got = table(Pf.resume_price_feed_job(spark, inputs, store, NOW))
+    assert got == [(1, 1, "Papa", "Cali", dt.date(2024, 3, 1), Decimal("11.00")),
+                   (2, 3, "Lulo", None, dt.date(2024, 3, 1), Decimal("8.00"))]
+    assert Pf.quarantine_table(TableStore(spark, store)).read().count() == 1
