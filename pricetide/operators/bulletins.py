@@ -27,27 +27,36 @@ PRICE, VARIATION = "price", "variation"
 KEY = ["product_name", "city_name", "report_date"]
 
 
-def _filled_header(cells: DataFrame, columns: DataFrame, row: int, name: str) -> DataFrame:
-    """Per (file, data column): the nearest non-blank header text at or left of it in ``row``."""
-    header = cells.where((F.col("row_idx") == row) & F.col("value").isNotNull()).select(
-        "file_name", "col_idx", F.col("value").alias("_text")
-    )
-    grid = columns.select("file_name", "col_idx", F.lit(None).cast("string").alias("_text"))
-    w = Window.partitionBy("file_name").orderBy("col_idx", F.col("_text").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    filled = header.unionByName(grid).select(
-        "file_name", "col_idx", "_text", F.last("_text", ignorenulls=True).over(w).alias(name)
-    )
-    # Keep one row per grid column (the grid copy sorts last among equal col_idx).
-    return filled.where(F.col("_text").isNull()).select("file_name", "col_idx", name)
+def _sheet_columns(cells: DataFrame) -> DataFrame:
+    """City, metric and date line of every data column under the bulletin title, in one pass over the cells."""
 
+    def header(row: int) -> F.Column:
+        return F.max(F.when(F.col("row_idx") == row, F.col("value")))
 
-def data_columns(cells: DataFrame) -> DataFrame:
-    """Columns 1..max(col_idx) of every file (the data columns of its grid)."""
-    widths = cells.groupBy("file_name").agg(F.max("col_idx").alias("_width"))
-    return widths.where(F.col("_width") >= 1).select(
-        "file_name", F.explode(F.sequence(F.lit(1), F.col("_width"))).alias("col_idx")
+    present = cells.groupBy("file_name", "col_idx").agg(
+        header(0).alias("_title"), header(1).alias("_line"), header(2).alias("_city")
+    )
+    along = Window.partitionBy("file_name").orderBy("col_idx")
+    filled = present.select(
+        "file_name",
+        F.last("_title", ignorenulls=True).over(along).alias("_title"),
+        F.last("_city", ignorenulls=True).over(along).alias("_city"),
+        F.max(F.when(F.col("col_idx") == 0, F.col("_line"))).over(along).alias("date_text"),
+        # A column without any cell looks like the one to its left.
+        F.sequence("col_idx", F.coalesce(F.lead("col_idx").over(along) - 1, F.col("col_idx"))).alias("_columns"),
+    )
+    kept = filled.where(F.col("_title") == BULLETIN_TITLE).select(
+        "file_name", F.explode("_columns").alias("col_idx"), "_city", "date_text"
+    ).where(F.col("col_idx") >= 1)
+    k = F.row_number().over(Window.partitionBy("file_name", "_city").orderBy("col_idx")) - 1
+    raw = F.when(k == 0, F.col("_city")).otherwise(F.concat(F.col("_city"), F.lit("."), k.cast("string")))
+    return kept.select("file_name", "col_idx", raw.alias("city_raw"), "date_text").select(
+        "file_name",
+        "col_idx",
+        "city_raw",
+        strip_repeat_suffix("city_raw").alias("city_name"),
+        F.when(F.col("city_raw").endswith(".1"), F.lit(VARIATION)).otherwise(F.lit(PRICE)).alias("metric"),
+        "date_text",
     )
 
 
@@ -59,19 +68,19 @@ def resolve_headers(cells: DataFrame) -> DataFrame:
     ``City.1``, ``City.2``: the first is the price, ``.1`` the variation, and
     a third column becomes the price of a city named ``City.2``.
     """
-    columns = data_columns(cells)
-    title = _filled_header(cells, columns, 0, "_title")
-    city = _filled_header(cells, columns, 2, "_city")
-    kept = title.where(F.col("_title") == BULLETIN_TITLE).join(city, ["file_name", "col_idx"])
-    k = F.row_number().over(Window.partitionBy("file_name", "_city").orderBy("col_idx")) - 1
-    raw = F.when(k == 0, F.col("_city")).otherwise(F.concat(F.col("_city"), F.lit("."), k.cast("string")))
-    resolved = kept.select("file_name", "col_idx", raw.alias("city_raw"))
-    return resolved.select(
-        "file_name",
-        "col_idx",
-        "city_raw",
-        strip_repeat_suffix("city_raw").alias("city_name"),
-        F.when(F.col("city_raw").endswith(".1"), F.lit(VARIATION)).otherwise(F.lit(PRICE)).alias("metric"),
+    return _sheet_columns(cells).drop("date_text")
+
+
+def filled_cells(cells: DataFrame, columns: DataFrame) -> DataFrame:
+    """The cells with text of every product row, each with its product and what ``columns`` says of its column."""
+    row = Window.partitionBy("file_name", "row_idx")
+    name = F.max(F.when(F.col("col_idx") == 0, F.col("value"))).over(row)
+    return (
+        cells.where((F.col("row_idx") >= HEADER_ROWS) & F.col("value").isNotNull())
+        .select("file_name", "row_idx", "col_idx", "value", name.alias("_name"))
+        .where(F.col("_name").isNotNull() & (F.col("col_idx") >= 1))
+        .withColumn("product_name", strip_footnote("_name")).drop("_name")
+        .join(columns, ["file_name", "col_idx"])
     )
 
 
@@ -82,9 +91,9 @@ def product_rows(cells: DataFrame) -> DataFrame:
     ).select("file_name", "row_idx", F.col("value").alias("raw_name"), strip_footnote("value").alias("product_name"))
 
 
-def melt_cells(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def melt_cells(cells: DataFrame) -> DataFrame:
     """Wide to long: one row per product row and data column, blanks kept as NULL."""
-    headers = resolve_headers(cells) if headers is None else headers
+    headers = resolve_headers(cells)
     widths = headers.groupBy("file_name").agg(F.max("col_idx").alias("_width"))
     products = product_rows(cells).join(widths, "file_name")
     grid = products.select(
@@ -97,11 +106,12 @@ def melt_cells(cells: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     )
 
 
-def pivot_metrics(melted: DataFrame) -> DataFrame:
+def pivot_metrics(melted: DataFrame, *of_file: str) -> DataFrame:
     """Per file, product and city: the first non-blank price and variation text.
 
     "First" is by column, then row, and happens before any number conversion,
-    so text such as ``n.d.`` wins over a later number.
+    so text such as ``n.d.`` wins over a later number.  The columns ``of_file``
+    have one value per file and are kept.
     """
     order = F.struct("col_idx", "row_idx")
 
@@ -109,7 +119,7 @@ def pivot_metrics(melted: DataFrame) -> DataFrame:
         take = (F.col("metric") == metric) & F.col("value").isNotNull()
         return F.min_by(F.when(take, F.col("value")), F.when(take, order))
 
-    pivoted = melted.groupBy("file_name", "product_name", "city_name").agg(
+    pivoted = melted.groupBy("file_name", "product_name", "city_name", *of_file).agg(
         first_of(PRICE).alias("price_text"), first_of(VARIATION).alias("variation_text")
     )
     return pivoted.where(F.col("price_text").isNotNull() | F.col("variation_text").isNotNull())
@@ -143,9 +153,9 @@ def parse_bulletins(cells: DataFrame, keep_text: bool = False) -> DataFrame:
     is NULL and rows without a price are dropped.  ``keep_text`` adds the
     original price text (for exact money rounding on load).
     """
-    pivoted = pivot_metrics(melt_cells(cells))
-    dates = report_dates(cells).where(F.col("report_date").isNotNull()).select("file_name", "report_date")
-    parsed = pivoted.join(dates, "file_name").select(
+    dated = _sheet_columns(cells).withColumn("report_date", parse_spanish_date("date_text")[0]).drop("date_text")
+    filled = filled_cells(cells, dated.where(F.col("report_date").isNotNull()))
+    parsed = pivot_metrics(filled, "report_date").select(
         F.col("file_name").alias("source_file"),
         "product_name",
         "city_name",

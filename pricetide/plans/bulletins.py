@@ -42,7 +42,8 @@ def melt_bulletin_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_bulletin_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """First non-blank price and variation text per file, product and city."""
-    return Bu.pivot_metrics(Bu.melt_cells(_cells(spark, folder)))
+    cells = _cells(spark, folder)
+    return Bu.pivot_metrics(Bu.filled_cells(cells, Bu.resolve_headers(cells)))
 
 
 def bulletin_report_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,12 +177,17 @@ def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame,
     inserted = Mg.prices_to_insert(outcomes, Mg.max_id(stored))
     store.append(PRICE_TABLE, inserted, {"step": "insert"})
     rejects = outcomes.where(F.col("action") == "rejected").select("source_file", *KEY, "price", "reason")
+    if store.exists(REJECT_TABLE):  # a repeated run finds those of the run that stopped
+        rejects = rejects.exceptAll(store.read(REJECT_TABLE).join(
+            files.select(F.col("file_name").alias("source_file")), "source_file", "left_semi"))
     store.append(REJECT_TABLE, rejects)
     # 4. Final log rows.
     summary = Mg.load_summary(files, outcomes)
     if count_from_table:
-        in_table = store.read(PRICE_TABLE).groupBy(F.col("source_file").alias("file_name")).agg(
-            F.count(F.lit(1)).cast("int").alias("_in_table")
+        in_table = (
+            store.read(PRICE_TABLE).select(F.col("source_file").alias("file_name"))
+            .join(files.select("file_name"), "file_name", "left_semi")
+            .groupBy("file_name").agg(F.count(F.lit(1)).cast("int").alias("_in_table"))
         )
         summary = summary.join(in_table, "file_name", "left").withColumn(
             "loaded", F.when(F.col("status") != "failed", F.coalesce("_in_table", F.lit(0)))

@@ -136,3 +136,8 @@ def test_resume_finishes_processing_files_without_duplicates(spark):
     tables = TableStore(spark, store, seed=inputs, schemas=Tb.SCHEMAS)
     assert tables.read("wholesale_prices").count() == 3
     assert tables.read("ingestion_log").where(F.col("file_name") == "a.xls").count() == 1
+    # As if the run had stopped after writing refused rows and before closing the log.
+    refused = tables.read(Pb.REJECT_TABLE).count()
+    tables.commit(Pb.LOG_TABLE, tables.read(Pb.LOG_TABLE).withColumn("status", F.lit("processing")))
+    Pb.resume_bulletin_ingestion_job(spark, inputs, store, now)
+    assert refused == tables.read(Pb.REJECT_TABLE).count() == 1
