@@ -147,6 +147,16 @@ def _linked(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": nodes[far], "b": nodes[root[far]]})
 
 
+def _size_ranges(related: DataFrame) -> DataFrame:
+    """Where the sets of each size lie when a family's sets are laid out by size, and how much room they take.
+
+    Only one row for each size is ordered, however many sets a family has.
+    """
+    by_size = Window.partitionBy("family").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, 0)
+    weights = related.groupBy("family", "n_shingles").agg(F.sum(F.col("n_shingles") + 200).alias("weight"))
+    return weights.withColumn("start", F.sum("weight").over(by_size) - F.col("weight"))
+
+
 def near_duplicates(
     docs: DataFrame,
     percent: int = 80,
@@ -184,11 +194,12 @@ def near_duplicates(
     families = connected_components(
         keys.join(met, "key").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
     )
-    by_size = Window.partitionBy("family").orderBy("n_shingles", "node").rowsBetween(Window.unboundedPreceding, 0)
-    members = materialise(
-        families.withColumnRenamed("root", "family").join(classes.drop("signature"), "node")
-        .withColumn("block", F.floor(F.sum(F.col("n_shingles") + 200).over(by_size) / BLOCK_SHINGLES))
-    )
+    related = materialise(families.withColumnRenamed("root", "family").join(classes.drop("signature"), "node"))
+    # Sets of one size are spread over its range, so blocks stay alike in weight and ordered by size.
+    place = F.col("start") + F.col("weight") * (F.pmod(F.xxhash64("node"), F.lit(2**20)) / 2**20)
+    members = related.join(_size_ranges(related), ["family", "n_shingles"]).withColumn(
+        "block", F.floor(place / BLOCK_SHINGLES)
+    ).select("node", "family", "doc_id", "n_shingles", "block")
     blocks = members.groupBy("family", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     cells = (
         blocks.select("family", F.col("block").alias("low"), F.col("most").alias("low_most"))

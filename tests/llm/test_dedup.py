@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 from conftest import texts
+from pricetide.llm import near_dedup
 from pricetide.llm.components import connected_components
 from pricetide.llm.line_dedup import remove_repeated_lines
 from pricetide.llm.near_dedup import near_duplicates
@@ -40,6 +41,15 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert Counter(got) == Counter(want)
 
 
+def test_families_cut_into_many_blocks_lose_no_link(spark, monkeypatch):
+    words = [f"w{k}" for k in range(120)]
+    # Each text replaces one more word than the one before, so only neighbours are alike.
+    rows = [(n, " ".join([f"x{k}" for k in range(n)] + words[n:] + words[:5] * (n % 3))) for n in range(60)]
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 1500)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == 60 and {r.component_id for r in found} == {0}
+
+
 def test_repeated_passages_equal_a_scan(docs):
     rows = [(i, t) for i, t in texts() if i is not None and i != 70]
     seen, want = set(), {}
