@@ -78,6 +78,19 @@ def score_requests(requests: DataFrame, runs: DataFrame) -> DataFrame:
     return RequestScorer(runs).score(requests)
 
 
+def request_outcomes_by_day(requests: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per UTC day: requests by status, and the share of the answered ones that got an upward trend."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
+    answers = score_requests(requests, runs).select("request_id", (F.col("prediction") == 1).alias("_up"))
+    checked = Rq.validate_requests(requests).select("request_id", F.col("status").alias("_status"))
+    counts = [F.count_if(F.col("_status") == s).alias(s) for s in ("ok", "bad_json", "bad_bar", "too_few_bars")]
+    return (
+        requests.select("request_id", day.alias("day")).join(checked, "request_id").join(answers, "request_id")
+        .groupBy("day").agg(F.count(F.lit(1)).alias("requests"), *counts, F.count_if("_up").alias("_up"))
+        .withColumn("trend_up_share", F.try_divide("_up", "ok")).drop("_up")
+    )
+
+
 def score_trend_requests_job(spark: SparkSession, input_folder: str, runs: DataFrame, out_path: str,
                              now: dt.datetime | None = None) -> DataFrame:
     """Score every request and write the responses as JSON lines to ``out_path``."""
