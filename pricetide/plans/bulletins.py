@@ -12,16 +12,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetide.functions.scalars import audit_time
 from pricetide.operators import bulletins as Bu
 from pricetide.operators import merge as Mg
 from pricetide.session import materialise, work_dir
 from pricetide.sources import tables as Tb
-from pricetide.sources.store import TableStore, move_file
+from pricetide.sources.store import PartitionedTable, TableStore, move_file
 
 KEY = Bu.KEY
 PRICE_TABLE, LOG_TABLE, REJECT_TABLE = "wholesale_prices", "ingestion_log", "wholesale_rejects"
+MAX_ID, MONTH = "max_id", "report_month"
 
 
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,10 +133,31 @@ def wholesale_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ensure_bulletin_tables(store: TableStore) -> None:
-    store.create_if_absent(PRICE_TABLE, Tb.WHOLESALE_PRICES)
+    price_table(store)
     store.create_if_absent(LOG_TABLE, Tb.INGESTION_LOG)
 
 
+def _report_month():
+    """yyyymm of the report date: the partition column of the price table."""
+    return (F.year("report_date") * 100 + F.month("report_date")).cast("int")
+
+
+def price_table(store: TableStore) -> PartitionedTable:
+    """The wholesale price table, partitioned by report month; created from the seed (or empty) once."""
+    schema = T.StructType([*Tb.WHOLESALE_PRICES.fields, T.StructField(MONTH, T.IntegerType())])
+    table = PartitionedTable(store.spark, f"{store.root}/{PRICE_TABLE}", MONTH, schema)
+    if not table.exists():
+        start = store.read(PRICE_TABLE) if store.exists(PRICE_TABLE) else store.spark.createDataFrame([], Tb.WHOLESALE_PRICES)
+        top = start.agg(F.max("id")).first()[0]
+        table.commit({MAX_ID: int(top or 0)}, start.withColumn(MONTH, _report_month()))
+    return table
+
+
+def read_prices(store: TableStore) -> DataFrame:
+    """Every stored wholesale price."""
+    return price_table(store).read().drop(MONTH)
+
+
 def _materialise(spark: SparkSession, df: DataFrame, store: TableStore, name: str) -> DataFrame:
     """Write an intermediate result once so later steps read it instead of recomputing it."""
     path = store.commit(name, df)
@@ -148,8 +171,9 @@ def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame,
     """Load the given files' sheets into the price table, log each file and archive loaded ones.
 
     Order of writes: the log marks every file ``processing``; price rows are
-    appended with new ids; refused rows go to the reject table; the log gets
-    each file's final status; loaded files move to the archive.  Returns one
+    added with new ids; refused rows go to the reject table; the log gets
+    each file's final status; loaded files move to the archive.  Of the price
+    table only the report months of these files are read and replaced.  Returns one
     row per handled file: status, row_count, skipped, rejected, archived.
     """
     run = audit_time(now)
@@ -164,18 +188,23 @@ def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame,
     claimed = Mg.update_log(log, claim, run, F.lit(None).cast("timestamp"))
     store.commit(LOG_TABLE, claimed, {"step": "claim"})
     # 2. Parse and decide every row.
-    stored = store.read(PRICE_TABLE)
     parsed = materialise(
         Bu.parse_bulletins(cells.join(files.select("file_name"), "file_name", "left_semi"), keep_text=True)
     )
+    months = parsed.select(_report_month().alias(MONTH)).distinct()
+    table = price_table(store)
+    stored = table.read().join(months, MONTH, "left_semi")
     if "modified_at" in precedence:
         parsed = parsed.join(files.select(F.col("file_name").alias("source_file"), "modified_at"), "source_file")
     outcomes = _materialise(
         spark, Mg.classify_rows(parsed, stored, KEY, precedence, sequential), store, "_run_outcomes"
     )
     # 3. Price rows, then refused rows.
-    inserted = Mg.prices_to_insert(outcomes, Mg.max_id(stored))
-    store.append(PRICE_TABLE, inserted, {"step": "insert"})
+    top = table.meta()[MAX_ID]
+    inserted = Mg.prices_to_insert(outcomes, F.lit(top)).withColumn(MONTH, _report_month())
+    added = outcomes.where(F.col("action") == "inserted").count()
+    if added:
+        table.commit({MAX_ID: top + added}, stored.unionByName(inserted))
     rejects = outcomes.where(F.col("action") == "rejected").select("source_file", *KEY, "price", "reason")
     if store.exists(REJECT_TABLE):  # a repeated run finds those of the run that stopped
         rejects = rejects.exceptAll(store.read(REJECT_TABLE).join(
@@ -185,7 +214,7 @@ def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame,
     summary = Mg.load_summary(files, outcomes)
     if count_from_table:
         in_table = (
-            store.read(PRICE_TABLE).select(F.col("source_file").alias("file_name"))
+            table.read().join(months, MONTH, "left_semi").select(F.col("source_file").alias("file_name"))
             .join(files.select("file_name"), "file_name", "left_semi")
             .groupBy("file_name").agg(F.count(F.lit(1)).cast("int").alias("_in_table"))
         )

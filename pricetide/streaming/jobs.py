@@ -225,16 +225,23 @@ RESPONSES = "responses"
 
 def stream_score_requests(spark: SparkSession, requests: DataFrame, runs: DataFrame, store_root: str,
                           checkpoint: str) -> DataFrame:
-    """Score requests as they arrive, each exactly once, with the model loaded once per run."""
-    store = TableStore(spark, store_root)
-    schema = "request_id bigint, status string, prediction int, prediction_meaning string"
-    store.create_if_absent(RESPONSES, spark.createDataFrame([], schema).schema)
+    """Score requests as they arrive, each exactly once, with the model loaded once per run.
+
+    A micro-batch's responses and its number are committed together, so a
+    repeated micro-batch is known by its number and earlier responses are never
+    read.  Of a request that was sent again later, the first response counts.
+    """
+    response = "request_id bigint, status string, prediction int, prediction_meaning string"
+    schema = spark.createDataFrame([], f"{response}, {MICRO_BATCH} bigint").schema
+    responses = PartitionedTable(spark, f"{store_root}/{RESPONSES}", MICRO_BATCH, schema)
     scorer = Ps.RequestScorer(runs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        answered = store.read(RESPONSES).select("request_id")
-        pending = batch.join(answered, "request_id", "left_anti")
-        store.append(RESPONSES, scorer.score(pending), {MICRO_BATCH: batch_id})
+        if responses.meta().get(LATEST, -1) < batch_id:
+            scored = scorer.score(batch).withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint"))
+            responses.commit({LATEST: batch_id}, scored)
 
     run_available(requests, handle, checkpoint)
-    return store.read(RESPONSES)
+    answer = F.struct("status", "prediction", "prediction_meaning")
+    first = responses.read().groupBy("request_id").agg(F.min_by(answer, MICRO_BATCH).alias("answer"))
+    return first.select("request_id", "answer.*")

@@ -105,7 +105,7 @@ def test_ingest_job_statuses_log_and_archive(spark):
 
     from pricetide.sources.store import TableStore
     tables = TableStore(spark, store, seed=inputs, schemas=Tb.SCHEMAS)
-    prices = tables.read("wholesale_prices").orderBy("id").collect()
+    prices = Pb.read_prices(tables).orderBy("id").collect()
     assert [r.id for r in prices] == [1, 2, 3]
     assert {(r.product_name, r.city_name, str(r.price)) for r in prices} == {
         ("Papa", "Bogotá", "1500.00"), ("Tomate", "Bogotá", "2500.56"), ("Yuca", "Cali", "900.00")}
@@ -115,7 +115,7 @@ def test_ingest_job_statuses_log_and_archive(spark):
 
     again = Pb.ingest_bulletins_job(spark, inputs, store, now, landing, archive).collect()
     assert again == []
-    assert tables.read("wholesale_prices").count() == 3
+    assert Pb.read_prices(tables).count() == 3
 
 
 def test_resume_finishes_processing_files_without_duplicates(spark):
@@ -134,7 +134,7 @@ def test_resume_finishes_processing_files_without_duplicates(spark):
     assert second == []
     from pricetide.sources.store import TableStore
     tables = TableStore(spark, store, seed=inputs, schemas=Tb.SCHEMAS)
-    assert tables.read("wholesale_prices").count() == 3
+    assert Pb.read_prices(tables).count() == 3
     assert tables.read("ingestion_log").where(F.col("file_name") == "a.xls").count() == 1
     # As if the run had stopped after writing refused rows and before closing the log.
     refused = tables.read(Pb.REJECT_TABLE).count()
