@@ -93,7 +93,7 @@ def train_validated_classifier_job(spark: SparkSession, input_folder: str, store
                                    max_iter: int = 3000) -> DataFrame:
     """Gate every lot; fit and evaluate a logistic regression per passing lot; log each run.
 
-    All lots are fitted in one grouped job (one task per lot, see
+    All lots are fitted together, large ones in blocks (see
     :mod:`pricetide.operators.grouped_fit`); each model is written under a
     folder named by its run and each run is appended to the runs table, all
     from Spark without a per-lot loop on the driver.

@@ -59,20 +59,22 @@ def test_classifier_learns_a_planted_signal(spark):
     assert Md.accuracy_value(model.transform(df)) > 0.9
 
 
-def test_grouped_fit_matches_mllib_objective(spark):
+def test_grouped_fit_matches_mllib_objective(spark, monkeypatch):
     import numpy as np
+    from pyspark.sql import functions as F
 
     from pricetide.operators import grouped_fit as G
     from pricetide.operators import models as Md
 
+    monkeypatch.setattr(G, "BLOCK_ROWS", 16)  # so that lots span several blocks
     df = samples(spark, n=120, lot=3)
+    small = samples(spark, n=12, lot=4).withColumn("target", F.lit(2))  # a lot with one class
+    rows = df.unionByName(small).withColumn("split", F.lit("train"))
+    fitted = {r.group_id: r for r in G.fit_groups(rows, "lot_id", Tb.LAB_FEATURES).collect()}
+    assert (fitted[4].classes, fitted[4].n_train, fitted[4].n_test) == ([2], 12, 0) and math.isnan(fitted[4].accuracy)
+    mllib = Md.logistic_estimator(Tb.LAB_FEATURES, 120).fit(df).stages[-1]
     pdf = df.toPandas()
     x, y = pdf[Tb.LAB_FEATURES].to_numpy(float), pdf["target"].to_numpy(int)
-    classes, b, w = G.fit_multinomial(x, y)
-    pipeline = Md.logistic_estimator(Tb.LAB_FEATURES, len(pdf)).fit(df)
-    mllib = pipeline.stages[-1]
-    mb = np.array(mllib.interceptVector.toArray())
-    mw = mllib.coefficientMatrix.toArray()
 
     def objective(bias, weights):
         z = x @ weights.T + bias
@@ -80,21 +82,19 @@ def test_grouped_fit_matches_mllib_objective(spark):
         logp = z - np.log(np.exp(z).sum(axis=1, keepdims=True))
         return -logp[np.arange(len(y)), y].mean() + 0.5 / len(y) * (weights ** 2).sum()
 
-    assert objective(b, w) <= objective(mb, mw) + 1e-6
-    assert (G.predict(classes, b, w, x) == pipeline.transform(df).select("prediction").toPandas()["prediction"]
-            .to_numpy(int)).mean() > 0.98
+    ours = objective(np.array(fitted[3].intercepts), np.array(fitted[3].coefficients))
+    theirs = objective(mllib.interceptVector.toArray(), mllib.coefficientMatrix.toArray())
+    assert ours <= theirs + 1e-9
 
 
-def test_grouped_fit_runs_per_lot(spark):
-    from pricetide.operators import grouped_fit as G
-
-    lots = samples(spark, n=60, lot=1).unionByName(samples(spark, n=90, lot=2))
-    split = Q.random_split(lots)
-    fitted = {r.group_id: r for r in G.fit_groups(split.withColumnRenamed("lot_id", "group_id"), "group_id",
-                                                    Tb.LAB_FEATURES).collect()}
-    assert set(fitted) == {1, 2}
-    assert (fitted[1].n_train, fitted[1].n_test) == (42, 18)
-    assert fitted[2].accuracy > 0.8
+def test_classifier_job_reports_every_lot(spark, tmp_path):
+    lots = samples(spark, lot=1).unionByName(samples(spark, lot=2, alcohol=9.0)).unionByName(samples(spark, lot=3, hue=None))
+    lots.unionByName(samples(spark, n=1, lot=4)).write.parquet(f"{tmp_path}/lab_samples.parquet")
+    found = {r.lot_id: r for r in lab.train_validated_classifier(spark, str(tmp_path)).collect()}
+    assert {k: (r.status, r.failed_rule) for k, r in found.items()} == {
+        1: ("trained", None), 2: ("gate_failed", "alcohol_min"), 3: ("train_failed", None), 4: ("train_failed", None)}
+    assert (found[1].n_train, found[1].n_test) == (42, 18) and found[1].accuracy > 0.8
+    assert all(found[k].n_train is found[k].accuracy is None for k in (2, 3, 4))
 
 
 def test_required_columns_come_from_the_file(spark, tmp_path):
