@@ -191,9 +191,9 @@ def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame,
     parsed = materialise(
         Bu.parse_bulletins(cells.join(files.select("file_name"), "file_name", "left_semi"), keep_text=True)
     )
-    months = parsed.select(_report_month().alias(MONTH)).distinct()
+    months = parsed.select(_report_month().alias(MONTH))
     table = price_table(store)
-    stored = table.read().join(months, MONTH, "left_semi")
+    stored = table.read(like=months)
     if "modified_at" in precedence:
         parsed = parsed.join(files.select(F.col("file_name").alias("source_file"), "modified_at"), "source_file")
     outcomes = _materialise(
@@ -214,7 +214,7 @@ def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame,
     summary = Mg.load_summary(files, outcomes)
     if count_from_table:
         in_table = (
-            table.read().join(months, MONTH, "left_semi").select(F.col("source_file").alias("file_name"))
+            table.read(like=months).select(F.col("source_file").alias("file_name"))
             .join(files.select("file_name"), "file_name", "left_semi")
             .groupBy("file_name").agg(F.count(F.lit(1)).cast("int").alias("_in_table"))
         )

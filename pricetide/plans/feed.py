@@ -133,11 +133,7 @@ def apply_feed_batches(spark: SparkSession, store: TableStore, records: DataFram
         return read_target(store)
     store.commit(STAGING, Fd.staging_rows(normalised), {LAST_BATCH: newest})
     rows = Fd.valid_rows(normalised).withColumn(MONTH, Fd.capture_month())
-    months = rows.select(MONTH).distinct()
-    current = table.read()
-    # Months the batches touch (an equi-join on the partition column, so only
-    # those partitions are read), plus the small partition of undated rows.
-    touched = current.join(months, MONTH, "left_semi").unionByName(current.where(F.col(MONTH).isNull()))
+    touched = table.read(like=rows)
     start_id = F.lit(applied.get(MAX_ID) or 0).cast("bigint")
     merged = materialise(
         Fd.upsert(touched.drop(MONTH), rows.drop(MONTH), audit_time(now), start_id).withColumn(

@@ -192,8 +192,17 @@ class PartitionedTable:
             return {"partitions": {}, "applied": {}}
         return json.loads(read_text(self.spark, f"{self.path}/manifests/{version:09d}.json"))
 
-    def read(self) -> DataFrame:
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """The table, or only the partitions that rows of ``like`` belong to.
+
+        The driver looks at the distinct partition values of ``like``, so no
+        other folder is opened, whatever joins follow.
+        """
         partitions = self._manifest()["partitions"]
+        if like is not None:
+            values = [row[0] for row in like.select(self.column).distinct().collect()]
+            names = {f"{self.column}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in values}
+            partitions = {name: number for name, number in partitions.items() if name in names}
         if not partitions:
             return self.spark.createDataFrame([], self.schema)
         folders = [f"{self.path}/data/{self.COMMIT}={number}/{name}" for name, number in partitions.items()]

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,46 +95,76 @@ def stream_trade_bars(spark: SparkSession, trades: DataFrame, store_root: str, c
 
 # --- trend features from a kline-download stream -----------------------------------------
 
-LATEST_KLINES, FEATURES = "latest_klines", "trend_features"
-SYMBOL_BUCKETS = 64  # partitions of the kline and feature tables, by symbol hash
+LATEST_KLINES, BAR_COUNTS, FEATURES = "latest_klines", "bar_counts", "trend_features"
+SPAN = "span"  # the tables are partitioned by spans of as many hours as an indicator chunk has rows
+#: Bars before a row that its features depend on: older ones no longer show in a double.
+REACH = I.CHUNK_ROWS + I.WARMUP
 
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("symbol"), F.lit(SYMBOL_BUCKETS)).cast("int")
+def _recomputed_spans(batch: DataFrame, counts: DataFrame) -> DataFrame:
+    """(symbol, first, start): the first span whose features change, and where the bars they need start.
+
+    The bar before the earliest new one gets a new label, so its span changes too.
+    """
+    ahead = Window.partitionBy("symbol").orderBy(F.desc(SPAN))
+    touched = batch.groupBy("symbol").agg(F.min(SPAN).alias("_touched"))
+    earlier = (
+        counts.join(touched, "symbol").where(F.col(SPAN) < F.col("_touched"))
+        .withColumn("_bars", F.sum("bars").over(ahead) - F.first("bars").over(ahead))
+        .groupBy("symbol").agg(
+            F.max(SPAN).alias("first"),
+            F.coalesce(F.max(F.when(F.col("_bars") >= REACH, F.col(SPAN))), F.min(SPAN)).alias("start"),
+        )
+    )
+    return touched.join(earlier, "symbol", "left").select(
+        "symbol", F.coalesce("first", "_touched").alias("first"), F.coalesce("start", "_touched").alias("start")
+    )
 
 
 def stream_trend_features(spark: SparkSession, klines: DataFrame, store_root: str, checkpoint: str) -> DataFrame:
     """Keep trend features current as kline downloads arrive; returns the feature table.
 
-    A download replaces the bars it repeats (latest fetched_at wins).  Both
-    the latest-kline table and the feature table are partitioned by a symbol
-    hash; a micro-batch reads, merges and recomputes only the partitions of
-    the symbols it touches, so revised bars revise the windows and labels that
-    depend on them while untouched symbols are left as they are.
+    A download replaces the bars it repeats (latest fetched_at wins).  The
+    latest klines and the features are partitioned by spans of time.  A
+    micro-batch merges only the spans it brings bars for, and recomputes its
+    symbols from the span of the bar before its earliest one on, so the cost of
+    new bars does not grow with a symbol's history.
     """
-    kline_schema = T.StructType([*Tb.KLINES.fields, T.StructField("bucket", T.IntegerType())])
-    latest = PartitionedTable(spark, f"{store_root}/{LATEST_KLINES}", "bucket", kline_schema)
+    kline_schema = T.StructType([*Tb.KLINES.fields, T.StructField(SPAN, T.IntegerType())])
+    latest = PartitionedTable(spark, f"{store_root}/{LATEST_KLINES}", SPAN, kline_schema)
+    counts_schema = spark.createDataFrame([], f"symbol string, bars bigint, {SPAN} int").schema
+    counts = PartitionedTable(spark, f"{store_root}/{BAR_COUNTS}", SPAN, counts_schema)
     empty_bars = B.ingest_bars(spark.createDataFrame([], Tb.KLINES))
-    feature_schema = I.trend_features(empty_bars).withColumn("bucket", F.lit(0)).schema
-    features = PartitionedTable(spark, f"{store_root}/{FEATURES}", "bucket", feature_schema)
+    feature_schema = I.trend_features(empty_bars).withColumn(SPAN, F.lit(0)).schema
+    features = PartitionedTable(spark, f"{store_root}/{FEATURES}", SPAN, feature_schema)
+    span = F.floor(F.col("open_time") / (3_600_000 * I.CHUNK_ROWS)).cast("int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        last = features.meta().get(MICRO_BATCH)
-        if last is not None and int(last) >= batch_id:
+        if features.meta().get(MICRO_BATCH, -1) >= batch_id:
             return
-        batch = batch.withColumn("bucket", _bucket()).persist()
-        buckets = batch.select("bucket").distinct()
-        current = latest.read().join(buckets, "bucket", "left_semi")
+        batch = materialise(batch.withColumn(SPAN, span))
         merged = materialise(
-            B.latest_klines(current.unionByName(batch)).select(*kline_schema.fieldNames())
+            B.latest_klines(latest.read(like=batch).unionByName(batch)).select(*kline_schema.fieldNames())
         )
-        latest.commit({MICRO_BATCH: batch_id}, merged)
-        rebuilt = I.trend_features(B.ingest_bars(merged.drop("bucket"))).withColumn("bucket", _bucket())
-        features.commit({MICRO_BATCH: batch_id}, rebuilt)
-        batch.unpersist()
+        latest.commit({}, merged)
+        counts.commit({}, merged.groupBy("symbol", SPAN).agg(F.count(F.lit(1)).alias("bars")))
+        spans = materialise(_recomputed_spans(batch, counts.read()))
+        start = spans.agg(F.min("start")).first()[0]
+        if start is None:
+            return
+        bars = latest.read().where(F.col(SPAN) >= start).join(spans, "symbol").where(F.col(SPAN) >= F.col("start"))
+        rebuilt = I.trend_features(B.ingest_bars(bars.select(*Tb.KLINES.fieldNames()))).withColumn(
+            SPAN, I.hourly_block("open_time").cast("int")
+        )
+        changed = materialise(rebuilt.join(spans, "symbol").where(F.col(SPAN) >= F.col("first")))
+        others = features.read(like=changed).join(spans, "symbol", "left").where(
+            F.col("first").isNull() | (F.col(SPAN) < F.col("first"))
+        )
+        names = feature_schema.fieldNames()
+        features.commit({MICRO_BATCH: batch_id}, others.select(*names).unionByName(changed.select(*names)))
 
     run_available(klines, handle, checkpoint)
-    return features.read().drop("bucket")
+    return features.read().drop(SPAN)
 
 
 # --- bulletin files as they land ----------------------------------------------------------

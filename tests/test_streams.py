@@ -56,6 +56,36 @@ def test_trend_feature_stream_equals_batch(spark, sf0001):
     assert_same(spark_frame(got.select(*want.columns)), spark_frame(want), ["symbol", "open_time"])
 
 
+def test_new_bars_leave_old_features_alone(spark, tmp_path):
+    """A long history, then a new bar, a revised bar and a bar after a long gap."""
+    hour, downloads = 3_600_000, f"{tmp_path}/klines"
+    begin = 200 * I.CHUNK_ROWS * hour
+
+    def download(symbol, hours, day, factor=1.0):
+        price = (F.lit(100) + F.pmod(F.xxhash64("id", F.lit(symbol)), F.lit(50)) * factor).cast("string")
+        given = {"symbol": F.lit(symbol), "open_time": F.lit(begin) + F.col("id") * hour, "fetched_at": F.lit(dt.datetime(2024, 1, day)),
+                 "open": price, "high": price, "low": price, "close": price, "volume": price}
+        rows = spark.range(*hours).select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in Tb.KLINES.fields])
+        rows.coalesce(1).write.mode("append").parquet(downloads)
+
+    def caught_up():
+        got = jobs.stream_trend_features(spark, stream_of(spark, downloads, "klines"), f"{tmp_path}/s", f"{tmp_path}/ck")
+        want = I.trend_features(B.ingest_bars(spark.read.parquet(downloads)))
+        assert_same(spark_frame(got.select(*want.columns)), spark_frame(want), ["symbol", "open_time"])
+        data = f"{tmp_path}/s/{jobs.FEATURES}/data"
+        newest = max(os.listdir(data), key=lambda name: int(name.split("=")[1]))
+        return {name for name in os.listdir(os.path.join(data, newest)) if name.startswith("span=")}
+
+    download("A", (0, 4 * I.CHUNK_ROWS), 1)
+    download("B", (0, 40), 2)
+    assert caught_up() == {"span=200"}  # the second download replaces only the first span
+    download("A", (4 * I.CHUNK_ROWS, 4 * I.CHUNK_ROWS + 1), 3)
+    assert caught_up() == {"span=203", "span=204"}
+    download("B", (5 * I.CHUNK_ROWS, 5 * I.CHUNK_ROWS + 3), 4)
+    download("A", (3 * I.CHUNK_ROWS + 7, 3 * I.CHUNK_ROWS + 8), 5, factor=2.5)
+    assert caught_up() == {"span=202", "span=203", "span=204"}
+
+
 def test_price_feed_stream_equals_resume_job(spark, sf0001):
     records = Tb.read_table(spark, sf0001, "feed_records")
     path = land(spark, records, "batch_id")
