@@ -89,8 +89,13 @@ def remove_repeated_lines(
     first = matched.groupBy("run").agg(F.min(places).alias("first"), F.max(places).alias("latest")).where("first != latest")
     later = matched.join(first, "run").where(places > F.col("first"))
     cuts = later.groupBy("row").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("line", "last")))).alias("cut"))
+    # Kept numbers come from one hashed difference, so a long text with many cut lines costs no more than its length.
     lines = F.split("text", "\n", -1)
-    left = F.array_join(F.filter(lines, lambda _, i: ~F.array_contains("cut", i.cast("long"))), "\n")
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.transform("cut", lambda i: i.cast("int")))
+    left = F.get(F.transform(
+        F.array(F.struct(lines.alias("lines"), numbers.alias("kept"))),
+        lambda text: F.array_join(F.transform(text["kept"], lambda i: F.get(text["lines"], i)), "\n"),
+    ), F.lit(0))
     return (
         rows.join(cuts, "row", "left")
         .select(
