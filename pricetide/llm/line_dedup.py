@@ -4,7 +4,9 @@ A run is long enough to count with three lines, or with fewer if they hold
 fifty words.  From each shortest such run the line with the smallest hash is
 selected as fingerprint.  Equal runs select equal fingerprints, so a repeated
 run is always among the places where a repeated fingerprint is extended, up and
-down, to the runs it was selected from.
+down, to the runs it was selected from.  The shortest runs are taken from each
+line on and up to each line: together they cover every line of a longer run,
+down to short ones at its end.
 """
 
 from __future__ import annotations
@@ -24,8 +26,19 @@ RUN_WORDS = 50
 _NOT_LINE_END = np.arange(256) != ord("\n")
 
 
+def _shortest(doc: np.ndarray, n_words: np.ndarray, run_lines: int, run_words: int) -> np.ndarray:
+    """Lines in the shortest run that counts from each line on; 0 if the text ends before."""
+    size, total, open_ = np.ones(len(doc), np.int64), n_words.copy(), np.arange(len(doc))
+    for k in range(1, run_lines):
+        open_ = open_[(total[open_] < run_words) & (open_ + k < len(doc))]
+        open_ = open_[doc[open_ + k] == doc[open_]]
+        total[open_] += n_words[open_ + k]
+        size[open_] = k + 1
+    return np.where((total >= run_words) | (size == run_lines), size, 0)
+
+
 def _runs(batches: Iterator[pa.RecordBatch], run_lines: int, run_words: int) -> Iterator[pa.RecordBatch]:
-    """The shortest run that counts from each line on, with its fingerprint; blank lines are passed over."""
+    """The shortest runs that count from each line on and up to each line, with fingerprints; blank lines are passed over."""
     for batch in text_slices(batches):
         texts = batch.column("text")
         data, offsets = text_bytes(texts)
@@ -37,23 +50,20 @@ def _runs(batches: Iterator[pa.RecordBatch], run_lines: int, run_words: int) ->
         number = np.searchsorted(ends, lines.starts) - np.searchsorted(ends, offsets[doc])
         full = n_words > 0
         doc, number, n_words, hashes = doc[full], number[full], n_words[full], lines.hashes[full]
-        size, total, run, least = np.ones(len(doc), np.int64), n_words.copy(), hashes.copy(), hashes.copy()
-        open_, last = total < run_words, number.copy()
+        on, up = _shortest(doc, n_words, run_lines, run_words), _shortest(doc[::-1], n_words[::-1], run_lines, run_words)[::-1]
+        first, last = np.flatnonzero(on), np.flatnonzero(up)
+        starts, sizes = np.concatenate([first, last - up[last] + 1]), np.concatenate([on[first], up[last]])
+        starts, sizes = np.divmod(np.unique(starts * (run_lines + 1) + sizes), run_lines + 1)
+        run, least = hashes[starts], hashes[starts]
         for k in range(1, run_lines):
-            place = np.flatnonzero(open_)
-            place = place[place + k < len(doc)]
-            place = place[doc[place + k] == doc[place]]
-            total[place] += n_words[place + k]
-            run[place] = mix(run[place]) + hashes[place + k]
-            least[place] = np.minimum(least[place], hashes[place + k])
-            size[place], last[place] = k + 1, number[place + k]
-            open_ = np.zeros(len(doc), bool)
-            open_[place] = total[place] < run_words
-        whole = (total >= run_words) | (size == run_lines)
-        doc, number, last = doc[whole], number[whole], last[whole]
+            longer = np.flatnonzero(sizes > k)
+            added = hashes[starts[longer] + k]
+            run[longer] = mix(run[longer]) + added
+            least[longer] = np.minimum(least[longer], added)
+        rows = pa.array(doc[starts])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("row").take(pa.array(doc)), batch.column("doc_id").take(pa.array(doc)),
-             pa.array(number), pa.array(last), pa.array(least[whole].view(np.int64)), pa.array(mix(run[whole]).view(np.int64))],
+            [batch.column("row").take(rows), batch.column("doc_id").take(rows), pa.array(number[starts]),
+             pa.array(number[starts + sizes - 1]), pa.array(least.view(np.int64)), pa.array(mix(run).view(np.int64))],
             ["row", "doc_id", "line", "last", "fingerprint", "run"],
         )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from conftest import texts
+from conftest import prose, texts
 from pricetide.llm import near_dedup
 from pricetide.llm.components import connected_components
 from pricetide.llm.line_dedup import remove_repeated_lines
@@ -89,6 +89,15 @@ def test_short_lines_alone_stay_and_blank_lines_are_passed_over(spark):
     assert [r.text for r in found] == [rows[0][1], rows[1][1], "start\nend"]
 
 
+def test_every_line_of_a_repeated_run_goes(spark):
+    lines = [prose(400 + k, n).replace("\n", "") for k, n in enumerate((94, 52, 142, 47))]
+    short = [prose(500 + k, n).replace("\n", "") for k, n in enumerate((3, 60, 2))]
+    texts = ["\n".join(lines), "\n".join(lines), "\n".join(["own", *lines, "end"]), "\n".join(short), "\n".join(["a", *short, "b"]), lines[3]]
+    found = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [texts[0], "", "own\nend", texts[3], "a\nb", lines[3]]
+    assert [r.removed_lines for r in found] == [0, 4, 4, 0, 3, 0]
+
+
 def test_empty_tables(empty):
     assert near_duplicates(empty).count() == 0
     assert remove_repeated_passages(empty).count() == 0
