@@ -1,7 +1,7 @@
 """Secrets in texts: known forms by pattern, unknown ones by the entropy of their characters.
 
-A candidate is a long run of characters of one class.  A window slides over it,
-with a count for each character of the class; one step adds a character and
+A candidate is a long run of characters that keys are made of.  A window slides
+over its parts of one class, with a count for each character of the class; one step adds a character and
 drops another, so the entropy is kept up to date from two counts.
 """
 
@@ -22,15 +22,26 @@ KNOWN_FORMS = {
     "hex": (r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16, ("",)),
 }
 WINDOW = 20
-#: kind: (pattern of a candidate, characters of the class, least entropy of a window in bits).
-#: Long runs without a digit are words.
+#: A candidate: characters of keys and the signs that join words.  Long runs without a digit are words.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]+"
+)
+_DIGITS, _LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+_ALL = _LOWER.upper() + _LOWER + _DIGITS + "+/_=-"
+#: kind: (pattern of the runs within a candidate, characters of the class, least entropy of a window in bits).
+#: Fewer characters to choose from give less entropy: each limit is one that about 98 of 100 random windows of
+#: the class reach.  Words joined by signs come near it, so keys of one case with signs need more.
+#: Lower-case hex is a known form.
 CLASSES = {
-    "entropy_hex": (r"(?<![A-Za-z0-9+/_=-])[0-9A-F]{20,}+(?![A-Za-z0-9+/_=-])", "0123456789ABCDEF", 3.0),
-    "entropy_base64": (
-        r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])"
-        r"(?![0-9A-F]+(?![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]+",
-        "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.9,
+    "entropy_hex": (r"(?<![A-Za-z0-9])(?=[0-9]*[A-F])[0-9A-F]{20,}+(?![A-Za-z0-9])", _DIGITS + "ABCDEF", 3.0),
+    "entropy_lower": (
+        r"(?<![A-Za-z0-9])(?=[a-z]*[0-9])(?=(?:0x)?+[0-9a-f]*[g-z])[a-z0-9]{20,}+(?![A-Za-z0-9])", _LOWER + _DIGITS, 3.4,
     ),
+    "entropy_upper": (
+        r"(?<![A-Za-z0-9])(?=[A-Z]*[0-9])(?=(?:0X)?+[0-9A-F]*[G-Z])[A-Z0-9]{20,}+(?![A-Za-z0-9])", _LOWER.upper() + _DIGITS, 3.4,
+    ),
+    "entropy_base64": (r"^(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z]).+", _ALL, 3.7),
+    "entropy_joined": (r"^(?=[A-Za-z0-9]*[+/_=-])(?:[^A-Z]+|[^a-z]+)$", _ALL, 3.9),
 }
 #: Candidates that are no secrets: placeholders, plain numbers, and words joined by signs.
 ALLOWED = (r"(?i)example|sample|dummy|placeholder", r"^[0-9_=-]+$", r"^([A-Za-z]+[/_=-]+)*[A-Za-z]+[/_=-]*[0-9]{0,4}$")
@@ -112,10 +123,13 @@ def find_secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
             _matches(text, pattern, parts), lambda m: F.length(F.regexp_extract(m["match"], pattern, group)) >= least
         )
         spans.append(F.transform(found, lambda m: _named(kind, order, m["start"], m["end"])))
+    candidates = F.filter(_matches(text, CANDIDATE), lambda m: ~m["match"].rlike("|".join(allowed)))
     for order, (kind, (pattern, characters, least)) in enumerate(CLASSES.items(), len(KNOWN_FORMS)):
-        candidates = F.filter(_matches(text, pattern), lambda m: ~m["match"].rlike("|".join(allowed)))
+        runs = F.flatten(F.transform(candidates, lambda c: F.transform(
+            _matches(c["match"], pattern), lambda m: F.struct((c["start"] + m["start"]).alias("start"), m["match"].alias("match"))
+        )))
         windows = F.transform(
-            candidates,
+            runs,
             lambda m: F.struct(m["start"].alias("start"), _high_entropy(m["match"], characters, least).alias("high")),
         )
         high = F.filter(windows, lambda w: w["high"]["first"].isNotNull())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import string
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -47,6 +49,26 @@ def test_secrets(spark):
     assert found == texts | {None: ""}
 
 
+def test_random_keys_of_every_class_are_found_beside_identifiers(spark):
+    # Keys made up at random for the test.
+    values, lower, upper = random.Random(8), string.ascii_lowercase, string.ascii_uppercase
+    classes = {"lower": lower + string.digits, "base32": upper + "234567", "mixed": lower + upper + string.digits}
+    rows = [
+        (name, size, f"id={''.join(values.choices(characters, k=size))} end")
+        for name, characters in classes.items() for size in (20, 24, 32, 40) for _ in range(200)
+    ]
+    names = [
+        "internationalization_of_2_names", "get_user_profile_by_id_2_async", "2024-05-how-to-bake-good-bread", "aaaaaaaaaaaaaaa1aaaaaaaaaaaa",
+        "MAX_RETRY_COUNT_2_SECONDS", "0x00000000000000000000000000000001g", "order=12345678901234567890", "example-k3v9x0q7m2z8w4t6r1y5",
+        "averyveryverylongidentifier2024",
+    ]
+    df = spark.createDataFrame(rows + [("names", 0, name) for name in names], "class string, size int, text string")
+    found = df.select("class", "size", F.exists(find_secrets(F.col("text")), lambda s: s["kind"].startswith("entropy")).alias("hit"))
+    rates = {(r["class"], r["size"]): r.rate for r in found.groupBy("class", "size").agg(F.avg(F.col("hit").cast("int")).alias("rate")).collect()}
+    assert rates.pop(("names", 0)) == 0
+    assert len(rates) == 12 and min(rates.values()) > 0.93 and all(rate > 0.98 for (_, size), rate in rates.items() if size > 24), rates
+
+
 def test_window_entropy_is_that_of_its_counts(spark):
     from pricetide.llm.secret_scan import CLASSES, _high_entropy
 
