@@ -23,35 +23,46 @@ from pricetide.llm.words import find_words, mix, text_slices, window_hashes
 
 SHINGLE_WORDS = 5
 SAMPLES = 64
-#: Terms are hashed to so many features, each with its own random variates.
-FEATURES = 1 << 17
+#: Rows of random variates.  Three parts of a term's hash choose one row each, so two terms hardly ever share all three.
+ROWS = 1 << 17
+#: Terms handled at once, so that a long text needs no more memory than a short one.
+_BLOCK_TERMS = 4096
 _DIGITS = 4
 
 
 @lru_cache(maxsize=1)
 def _variates(samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every feature and sample: the value at weight 1, as a logarithm, r and beta."""
+    """For every row and sample: r, the logarithm of c, and beta."""
     random = np.random.default_rng(4096)
-    r = random.standard_gamma(2, (FEATURES, samples), np.float32)
-    c = random.standard_gamma(2, (FEATURES, samples), np.float32)
-    beta = random.random((FEATURES, samples), np.float32)
-    return np.log(c) + r * beta - r, r, beta
+    r = random.standard_gamma(2, (ROWS, samples), np.float32)
+    c = random.standard_gamma(2, (ROWS, samples), np.float32)
+    return r, np.log(c, out=c), random.random((ROWS, samples), np.float32)
 
 
-def _sampled(features: np.ndarray, samples: int) -> bytes:
+def _sampled(shingles: np.ndarray, samples: int) -> bytes:
     """The samples of one text, each as a 16-bit number."""
-    at_one, r, beta = _variates(samples)
-    terms, weights = np.unique(features, return_counts=True)
-    values = at_one[terms]
-    steps = np.zeros(values.shape, np.int32)
-    heavy = np.flatnonzero(weights > 1)
-    if len(heavy):
-        scale = r[terms[heavy]]
-        steps[heavy] = np.floor(np.log(weights[heavy]).astype(np.float32)[:, None] / scale + beta[terms[heavy]])
-        values[heavy] -= scale * steps[heavy]
-    chosen = values.argmin(axis=0)
-    step = steps[chosen, np.arange(samples)]
-    return (mix(terms[chosen].astype(np.uint64) * np.uint64(4096) + step.astype(np.uint64)) >> np.uint64(48)).astype(">u2").tobytes()
+    tables = _variates(samples)
+    terms, weights = np.unique(shingles, return_counts=True)
+    least, chosen, every = np.full(samples, np.inf, np.float32), np.zeros(samples, np.uint64), np.arange(samples)
+    for start in range(0, len(terms), _BLOCK_TERMS):
+        own, weight = terms[start : start + _BLOCK_TERMS], weights[start : start + _BLOCK_TERMS]
+        r, values, beta = (
+            table.take((own >> np.uint64(17 * k) & np.uint64(ROWS - 1)).astype(np.int64), axis=0) for k, table in enumerate(tables)
+        )
+        steps = np.zeros(values.shape, np.int32)
+        heavy = np.flatnonzero(weight > 1)
+        if len(heavy):
+            steps[heavy] = np.floor(np.log(weight[heavy]).astype(np.float32)[:, None] / r[heavy] + beta[heavy])
+            beta[heavy] -= steps[heavy]
+        beta -= 1
+        beta *= r
+        values += beta
+        place = values.argmin(axis=0)
+        value = values[place, every]
+        better = value < least
+        least[better] = value[better]
+        chosen[better] = (own[place] + steps[place, every].astype(np.uint64))[better]
+    return (mix(chosen) >> np.uint64(48)).astype(">u2").tobytes()
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS, samples: int = SAMPLES) -> pa.Array:
@@ -65,10 +76,10 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS, samples: i
     doc = np.repeat(np.arange(len(counts)), counts)
     padded = np.zeros(len(doc) + pad * (len(counts) + 1), np.uint64)
     padded[np.arange(len(doc)) + pad * (doc + 1)] = words.hashes
-    features = (mix(window_hashes(padded, shingle_words)) % np.uint64(FEATURES)).astype(np.int64)
+    shingles = mix(window_hashes(padded, shingle_words))
     starts = words.offsets[:-1] + pad * np.arange(len(counts))
     return pa.array([
-        _sampled(features[s : s + n + pad], samples).hex() if n else "" for s, n in zip(starts.tolist(), counts.tolist())
+        _sampled(shingles[s : s + n + pad], samples).hex() if n else "" for s, n in zip(starts.tolist(), counts.tolist())
     ], pa.string())
 
 

@@ -27,6 +27,13 @@ def test_agreement_estimates_generalised_jaccard():
     assert max(map(abs, differences)) < 0.1 and abs(sum(differences)) / 12 < 0.02
 
 
+def test_long_texts_are_no_more_alike_than_their_shingles():
+    a, b, c = (prose(seed, 100_000) for seed in (71, 72, 73))
+    one, other, shared = (f.as_py() for f in fingerprints(pa.array([f"{a} {b}", prose(74, 200_000), f"{a} {c}"])))
+    agree = lambda x, y: sum(x[k : k + 4] == y[k : k + 4] for k in range(0, 256, 4)) / 64
+    assert agree(one, other) == 0 and abs(agree(one, shared) - 1 / 3) < 0.15
+
+
 def test_odd_texts_and_other_columns(docs):
     found = fingerprint_texts(docs, {"text": "fingerprint"})
     assert found.columns == [c for c in docs.columns if c != "text"] + ["fingerprint"]
