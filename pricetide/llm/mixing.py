@@ -8,6 +8,8 @@ inclusion, and taken in this order until the target is reached.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ MOST_COPIES = 3
 BLOCKS = 4096
 #: A document too long for what is left to take leaves a gap; so many turns of sampling fill it with shorter ones.
 TURNS = 5
+#: Up to so many sources are sent to every task; more are joined by shuffling the rows.
+SENT_SOURCES = 100_000
 
 
 def source_targets(sources: DataFrame, weight: Column, most: float = MOST_COPIES) -> DataFrame:
@@ -48,9 +52,9 @@ def _drawn(cuts: Column) -> Column:
     return F.exists(cuts, lambda cut: (F.col("size") <= cut["gap"]) & (F.col("place") <= cut["place"]))
 
 
-def _draw(rows: DataFrame, sources: DataFrame) -> DataFrame:
+def _draw(rows: DataFrame, sources: DataFrame, sent: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``sources`` with one more cut each: the place up to which rows fit into the gap together."""
-    fitting = rows.join(sources, "number").where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & ~_drawn(F.col("cuts")))
+    fitting = rows.join(sent(sources), "number").where((F.col("size") > 0) & (F.col("size") <= F.col("gap")) & ~_drawn(F.col("cuts")))
     blocks = fitting.groupBy("number", "gap", F.col("place.block").alias("block")).agg(F.sum("size").alias("words"))
     upto = F.sum("words").over(Window.partitionBy("number").orderBy("block"))
     edges = (
@@ -61,7 +65,7 @@ def _draw(rows: DataFrame, sources: DataFrame) -> DataFrame:
     )
     running = F.sum("size").over(Window.partitionBy("number").orderBy("place"))
     within = (
-        fitting.join(edges.where("edge is not null"), "number").where("place.block = edge")
+        fitting.join(sent(edges.where("edge is not null")), "number").where("place.block = edge")
         .select("number", "place", "gap", "before", running.alias("running")).where("before + running <= gap")
         .groupBy("number").agg(F.max("place").alias("last"), F.max("running").alias("running"))
     )
@@ -103,17 +107,18 @@ def mix_sources(
         source_targets(numbered, weight, most).withColumn("copies", copies)
         .withColumn("gap", F.col("target") - F.col("copies") * F.col("source_size"))
     )
+    sent = F.broadcast if sources.count() <= SENT_SOURCES else lambda df: df
     chance = (F.shiftrightunsigned("key", 11) + 0.5) / 2.0**53
     rank = F.when(F.col("odds") > 0, chance / (1 - chance) * F.col("mean") / F.col("odds")).otherwise(1e300)
     block = F.least(F.floor(rank / (1 + rank) * BLOCKS), F.lit(BLOCKS - 1)).cast("int")
-    rows = sized.join(sources.select(F.col("source").alias("name"), "number", "mean"), F.col("source").eqNullSafe(F.col("name"))).select(
+    rows = sized.join(sent(sources.select(F.col("source").alias("name"), "number", "mean")), F.col("source").eqNullSafe(F.col("name"))).select(
         "doc", "size", "number", F.struct(block.alias("block"), rank.alias("rank"), F.col("key").alias("key")).alias("place")
     )
     cuts = "array<struct<gap:double,place:struct<block:int,rank:double,key:long>>>"
     sources = sources.select("number", "source", "source_size", "target", "copies", "gap", F.array().cast(cuts).alias("cuts"))
     for _ in range(TURNS):
-        sources = materialise(_draw(rows, sources))
-    return rows.join(sources, "number").select(
+        sources = materialise(_draw(rows, sources, sent))
+    return rows.join(sent(sources), "number").select(
         "doc", "size", "source_size", "target", (F.col("copies") + ((F.col("size") > 0) & _drawn(F.col("cuts"))).cast("long")).alias("copies")
     )
 
