@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.scalars import trend_meaning
 from pricetide.operators import indicators as I
-from pricetide.operators import models as Md
 from pricetide.operators import requests as Rq
+from pricetide.operators.boosting import BoostedTrees
 from pricetide.plans.models import tagged_model_path
 from pricetide.sources import tables as Tb
 from pricetide.sources.snapshots import write_json_lines
@@ -57,7 +57,7 @@ class RequestScorer:
 
     def __init__(self, runs: DataFrame):
         self.run_id, path = tagged_model_path(runs)
-        self.model = Md.load_model(path)
+        self.model = BoostedTrees(path)
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Status, predicted class and meaning per request."""

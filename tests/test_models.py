@@ -17,13 +17,17 @@ from pricetide.sources.store import TableStore
 
 def test_search_respects_bounds_and_guides_towards_good_trials():
     space = {"a": (0.0, 10.0, False), "b": (1, 5, True)}
-    trials = Md.search(lambda p: -abs(p["a"] - 7.0), n_trials=30, space=space, seed=3, n_startup=10, parallelism=1)
+
+    def score(batch):
+        return [-abs(p["a"] - 7.0) for p in batch]
+
+    trials = Md.search(score, n_trials=30, space=space, seed=3, n_startup=10, batch=1)
     assert [t["trial"] for t in trials] == list(range(30))
     assert all(0.0 <= t["a"] <= 10.0 and 1 <= t["b"] <= 5 and isinstance(t["b"], int) for t in trials)
     guided = [abs(t["a"] - 7.0) for t in trials[10:]]
     startup = [abs(t["a"] - 7.0) for t in trials[:10]]
     assert sum(guided) / len(guided) < sum(startup) / len(startup)
-    again = Md.search(lambda p: -abs(p["a"] - 7.0), n_trials=30, space=space, seed=3, n_startup=10, parallelism=1)
+    again = Md.search(score, n_trials=30, space=space, seed=3, n_startup=10, batch=1)
     assert again == trials
 
 
@@ -37,7 +41,7 @@ def test_training_job_logs_trials_and_a_scoring_model(spark, sf0001):
     small = {"n_estimators": (2, 4, True), "max_depth": (2, 3, True), "learning_rate": (0.05, 0.3, False),
              "subsample": (0.6, 1.0, False), "colsample_bytree": (0.6, 1.0, False)}
     now = dt.datetime(2026, 1, 1)
-    trials = Pm.train_trend_model_job(spark, sf0001, store_root, now, n_trials=4, space=small, parallelism=2)
+    trials = Pm.train_trend_model_job(spark, sf0001, store_root, now, n_trials=4, space=small, batch=2)
     assert [r.trial for r in trials.orderBy("trial").collect()] == [0, 1, 2, 3]
     runs = TableStore(spark, store_root, seed=sf0001, schemas=Tb.SCHEMAS).read("runs")
     tagged = R.latest_tagged_run(runs).first()
