@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from pricetide.functions.scalars import audit_time
 from pricetide.operators import feed as Fd
 from pricetide.operators import merge as Mg
+from pricetide.operators import price_history as Ph
 from pricetide.session import materialise, work_dir
 from pricetide.sources import tables as Tb
 from pricetide.sources.store import PartitionedTable, TableStore
@@ -54,6 +55,11 @@ def feed_city_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return Fd.city_coverage(_records(spark, folder))
 
 
+def city_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value the feed gave a city price, with the batches between which it held."""
+    return Ph.price_history(Ph.delivered_prices(_records(spark, folder)))
+
+
 def feed_target_key_check(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of the keyed city price table's unique key."""
     return Mg.key_violations(Tb.read_table(spark, folder, "feed_prices"), Fd.KEY, "id")
@@ -251,6 +257,25 @@ matched AS (
 )
 SELECT batch_id, product_code, city_name, capture_date, previous_price, new_price FROM matched WHERE any_earlier"""
 
+CITY_PRICE_HISTORY_SQL = "WITH" + _NORMALISED_CTE + """,
+applied AS (
+  SELECT n.*, t.received_at FROM normalised n JOIN (SELECT batch_id, max(received_at) AS received_at FROM feed_records GROUP BY batch_id) t USING (batch_id)
+  WHERE n.batch_id NOT IN (SELECT batch_id FROM normalised WHERE reject_reason IS NOT NULL)
+    AND product_code IS NOT NULL AND city_name IS NOT NULL AND capture_date IS NOT NULL
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY product_code, city_name, capture_date ORDER BY batch_id) AS n FROM applied
+),
+changes AS (
+  SELECT a.* FROM numbered a LEFT JOIN numbered b
+    ON a.product_code = b.product_code AND a.city_name = b.city_name AND a.capture_date = b.capture_date AND a.n = b.n + 1
+  WHERE b.n IS NULL OR a.average_price IS DISTINCT FROM b.average_price OR a.product_name IS DISTINCT FROM b.product_name
+)
+SELECT product_code, city_name, capture_date, batch_id AS from_batch,
+       min(batch_id) OVER later AS to_batch, product_name, average_price, received_at AS valid_from,
+       first(received_at) OVER later AS valid_to
+FROM changes WINDOW later AS (PARTITION BY product_code, city_name, capture_date ORDER BY batch_id ROWS BETWEEN 1 FOLLOWING AND 1 FOLLOWING)"""
+
 FEED_BATCH_REPORT_SQL = "WITH" + _NORMALISED_CTE + """
 SELECT batch_id, count(*) AS n_rows,
        count(*) FILTER (WHERE reject_reason = 'bad_price') AS bad_price,

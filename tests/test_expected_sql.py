@@ -47,6 +47,7 @@ CASES = [
     (feed.feed_late_corrections, feed.FEED_LATE_CORRECTIONS_SQL,
      ["batch_id", "product_code", "city_name", "capture_date"]),
     (feed.feed_target_key_check, feed.FEED_TARGET_KEY_CHECK_SQL, ["product_code", "city_name", "capture_date"]),
+    (feed.city_price_history, feed.CITY_PRICE_HISTORY_SQL, ["product_code", "city_name", "capture_date", "from_batch"]),
     (feed.feed_batch_report, feed.FEED_BATCH_REPORT_SQL, ["batch_id"]),
     (feed.feed_city_coverage, feed.FEED_CITY_COVERAGE_SQL, ["batch_id", "product_code"]),
     (feed.ensure_tables, feed.ENSURE_TABLES_SQL, ["table_name", "position"]),
