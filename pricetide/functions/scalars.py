@@ -34,6 +34,8 @@ SPANISH_MONTHS = [
 # The word class mirrors Python's Unicode \w.
 SPANISH_DATE = r"([0-9]{1,2}) de ([\p{L}\p{N}_]+) de ([0-9]{4})"
 
+# First and last millisecond of the years that timestamps are defined for, 0001 and 9999.
+EPOCH_MS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 # Largest absolute value a decimal(10,2) column holds is below this bound.
 MONEY_LIMIT = 100_000_000
 
@@ -43,8 +45,8 @@ def col_(c: Column | str) -> Column:
 
 
 def epoch_ms_to_timestamp(c: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp (an instant, independent of the session zone)."""
-    return F.timestamp_millis(col_(c))
+    """Epoch milliseconds to a timestamp (an instant, independent of the session zone); NULL outside years 1 to 9999."""
+    return F.when(col_(c).between(*EPOCH_MS_RANGE), F.timestamp_millis(col_(c)))
 
 
 def hour_start(ts: Column | str, hours: int = 1) -> Column:

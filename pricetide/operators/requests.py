@@ -17,6 +17,8 @@ MIN_BARS = 31  # fewest bars a request needs (30 warm-up bars plus the one score
 BAR_FIELDS = ["open_time", "open", "high", "low", "close", "volume"]
 BODY_SCHEMA = "array<struct<data: array<string>>>"
 BAR_SCHEMA = "struct<open_time: bigint, open: double, high: double, low: double, close: double, volume: double>"
+# Only a text can start so: no other value follows a quotation mark.
+QUOTED_OBJECT = r'"\s*\{'
 # Standard JSON only: no NaN or Infinity, as text or bare, and no single quotes.
 STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
@@ -25,9 +27,18 @@ def _elements(requests: DataFrame) -> DataFrame:
     """The bars of each body as texts; NULL unless the body is one JSON object and nothing more."""
     # Read as the only element of an array, a body with anything after its object is seen to be wrong.
     read = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), BODY_SCHEMA, STRICT)
-    return requests.select("request_id", read.alias("_j")).select(
-        "request_id", F.when(F.size("_j") == 1, F.get("_j", F.lit(0))["data"]).alias("_data")
+    return requests.select("request_id", "body", read.alias("_j")).select(
+        "request_id", "body", F.when(F.size("_j") == 1, F.get("_j", F.lit(0))["data"]).alias("_data")
+    ).select("request_id", F.when(F.col("body").rlike(QUOTED_OBJECT), _objects_only()).otherwise(F.col("_data")).alias("_data"))
+
+
+def _objects_only():
+    """The elements, with NULL for those that are no objects: read as text, a quoted bar looks like a bar."""
+    objects = F.transform(
+        F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>"),
+        lambda el: F.try_variant_get(el, "$", "map<string,variant>").isNotNull(),
     )
+    return F.transform("_data", lambda el, i: F.when(F.coalesce(F.get(objects, i), F.lit(True)), el))
 
 
 def scan_requests(requests: DataFrame) -> DataFrame:

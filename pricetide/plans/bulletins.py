@@ -3,12 +3,15 @@
 The load is a single distributed plan over every new file: failures are rows
 with a status, never exceptions, so one bad file cannot stop the others.
 Writes happen in a fixed order (price rows, then the log, then archive
-moves); after a crash the key check makes a replay insert nothing twice.
+moves), so a stopped run can be finished without inserting a row twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +22,13 @@ from pricetide.operators import bulletins as Bu
 from pricetide.operators import merge as Mg
 from pricetide.session import materialise, work_dir
 from pricetide.sources import tables as Tb
+from pricetide.sources.landed import list_landed_files
 from pricetide.sources.store import PartitionedTable, TableStore, move_file
 
 KEY = Bu.KEY
 PRICE_TABLE, LOG_TABLE, REJECT_TABLE = "wholesale_prices", "ingestion_log", "wholesale_rejects"
-MAX_ID, MONTH = "max_id", "report_month"
+MAX_ID, MONTH, RUN = "max_id", "report_month", "run"
+MOVES_AT_ONCE = 16
 
 
 def _cells(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,16 +163,18 @@ def read_prices(store: TableStore) -> DataFrame:
     return price_table(store).read().drop(MONTH)
 
 
-def _materialise(spark: SparkSession, df: DataFrame, store: TableStore, name: str) -> DataFrame:
-    """Write an intermediate result once so later steps read it instead of recomputing it."""
-    path = store.commit(name, df)
-    return spark.read.parquet(path)
+def _once(store: TableStore, name: str, run: str | None, make: Callable[[], DataFrame]) -> DataFrame:
+    """A table of one run: written once, and read again when the same run is repeated after a stop."""
+    if run is None or store.meta(name).get(RUN) != run:
+        store.commit(name, make(), {RUN: run})
+    return store.read(name)
 
 
-def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame, store: TableStore,
+def load_bulletin_files(spark: SparkSession, files: DataFrame | Callable[[], DataFrame],
+                        cells: DataFrame | Callable[[DataFrame], DataFrame], store: TableStore,
                         now: dt.datetime, landing_dir: str | None = None, archive_dir: str | None = None,
                         precedence: tuple[str, ...] = ("source_file",), sequential: bool = False,
-                        count_from_table: bool = False) -> DataFrame:
+                        count_from_table: bool = False, run: str | None = None) -> DataFrame:
     """Load the given files' sheets into the price table, log each file and archive loaded ones.
 
     Order of writes: the log marks every file ``processing``; price rows are
@@ -175,36 +182,41 @@ def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame,
     each file's final status; loaded files move to the archive.  Of the price
     table only the report months of these files are read and replaced.  Returns one
     row per handled file: status, row_count, skipped, rejected, archived.
+
+    A ``run`` can be repeated after a stop at any step and gives the same rows:
+    its files and what was decided for each row are written before anything
+    depends on them, and the price table records the run together with its rows.
+    ``files`` and ``cells`` may be functions, which are not called again then.
     """
-    run = audit_time(now)
+    at = audit_time(now)
     log = store.read(LOG_TABLE)
-    files = _materialise(spark, files.select("file_name", *[c for c in files.columns if c != "file_name"]),
-                         store, "_run_files")
+    files = _once(store, "_run_files", run, lambda: files() if callable(files) else files)
     # 1. Claim: every handled file is logged as processing.
     claim = files.select(
         "file_name", F.lit("processing").alias("status"), F.lit(None).cast("int").alias("loaded"),
         F.lit(None).cast("int").alias("rejected"), F.lit(None).cast("string").alias("first_error"),
     )
-    claimed = Mg.update_log(log, claim, run, F.lit(None).cast("timestamp"))
+    claimed = Mg.update_log(log, claim, at, F.lit(None).cast("timestamp"))
     store.commit(LOG_TABLE, claimed, {"step": "claim"})
-    # 2. Parse and decide every row.
-    parsed = materialise(
-        Bu.parse_bulletins(cells.join(files.select("file_name"), "file_name", "left_semi"), keep_text=True)
-    )
-    months = parsed.select(_report_month().alias(MONTH))
     table = price_table(store)
-    stored = table.read(like=months)
-    if "modified_at" in precedence:
-        parsed = parsed.join(files.select(F.col("file_name").alias("source_file"), "modified_at"), "source_file")
-    outcomes = _materialise(
-        spark, Mg.classify_rows(parsed, stored, KEY, precedence, sequential), store, "_run_outcomes"
-    )
+
+    # 2. Parse and decide every row.
+    def decided() -> DataFrame:
+        found = cells(files) if callable(cells) else cells
+        parsed = materialise(Bu.parse_bulletins(found.join(files.select("file_name"), "file_name", "left_semi"), keep_text=True))
+        stored = table.read(like=parsed.select(_report_month().alias(MONTH)))
+        if "modified_at" in precedence:
+            parsed = parsed.join(files.select(F.col("file_name").alias("source_file"), "modified_at"), "source_file")
+        return Mg.classify_rows(parsed, stored, KEY, precedence, sequential)
+
+    outcomes = _once(store, "_run_outcomes", run, decided)
+    months = outcomes.select(_report_month().alias(MONTH))
     # 3. Price rows, then refused rows.
-    top = table.meta()[MAX_ID]
-    inserted = Mg.prices_to_insert(outcomes, F.lit(top)).withColumn(MONTH, _report_month())
     added = outcomes.where(F.col("action") == "inserted").count()
-    if added:
-        table.commit({MAX_ID: top + added}, stored.unionByName(inserted))
+    if added and (run is None or table.meta().get(RUN) != run):
+        top = table.meta()[MAX_ID]
+        inserted = Mg.prices_to_insert(outcomes, F.lit(top)).withColumn(MONTH, _report_month())
+        table.commit({MAX_ID: top + added, RUN: run}, table.read(like=months).unionByName(inserted))
     rejects = outcomes.where(F.col("action") == "rejected").select("source_file", *KEY, "price", "reason")
     if store.exists(REJECT_TABLE):  # a repeated run finds those of the run that stopped
         rejects = rejects.exceptAll(store.read(REJECT_TABLE).join(
@@ -221,17 +233,28 @@ def load_bulletin_files(spark: SparkSession, files: DataFrame, cells: DataFrame,
         summary = summary.join(in_table, "file_name", "left").withColumn(
             "loaded", F.when(F.col("status") != "failed", F.coalesce("_in_table", F.lit(0)))
         ).drop("_in_table")
-    summary = _materialise(spark, summary, store, "_run_summary")
-    store.commit(LOG_TABLE, Mg.update_log(store.read(LOG_TABLE), summary, run, run), {"step": "finish"})
+    summary = _once(store, "_run_summary", None, lambda: summary)
+    store.commit(LOG_TABLE, Mg.update_log(store.read(LOG_TABLE), summary, at, at), {"step": "finish"})
     # 5. Archive every file that did not fail.
-    result = summary.select(
+    if landing_dir and archive_dir:
+        archive_loaded_files(spark, store.read(LOG_TABLE), landing_dir, archive_dir)
+    return summary.select(
         "file_name", "status", F.col("loaded").alias("row_count"), "skipped", "rejected",
         (F.col("status") != "failed").alias("archived"),
     )
-    if landing_dir and archive_dir:
-        for row in result.where("archived").select("file_name").toLocalIterator():
-            move_file(spark, f"{landing_dir.rstrip('/')}/{row.file_name}", archive_dir)
-    return result
+
+
+def archive_loaded_files(spark: SparkSession, log: DataFrame, landing_dir: str, archive_dir: str) -> None:
+    """Move every landed file that the log says was loaded, also by a run that stopped before its moves.
+
+    A move only renames, so the driver does it, some at a time; names are read partition by partition.
+    """
+    loaded = log.where(F.col("status").isin("success", "completed_with_errors")).select("file_name")
+    landed = list_landed_files(spark, landing_dir).select("file_name").join(loaded, "file_name", "left_semi")
+    names = (row.file_name for row in landed.toLocalIterator())
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        while some := list(islice(names, 100 * MOVES_AT_ONCE)):
+            list(pool.map(lambda name: move_file(spark, f"{landing_dir.rstrip('/')}/{name}", archive_dir), some))
 
 
 def ingest_bulletins_job(spark: SparkSession, input_folder: str, store_root: str, now: dt.datetime,

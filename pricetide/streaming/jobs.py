@@ -63,13 +63,11 @@ def stream_trade_bars(spark: SparkSession, trades: DataFrame, store_root: str, c
 
     Each micro-batch adds its not-yet-seen trades to a de-duplicated trade
     table partitioned by trade day and rebuilds the bars of the days it
-    touches, overwriting just those day partitions of the bar table.  The
-    lookups join on the day, so only touched days are read; a trade arriving
-    days late still lands in its own hour and copies count once.
+    touches.  Of both tables only these days are read and replaced; a trade
+    arriving days late still lands in its own hour and copies count once.
     """
-    store = TableStore(spark, store_root)
-    seen_schema = spark.createDataFrame([], Tb.TRADES).withColumn("day", F.lit(0)).schema
-    store.create_if_absent(TRADES_SEEN, seen_schema, partition_by=["day"])
+    seen_schema = T.StructType([*Tb.TRADES.fields, T.StructField("day", T.IntegerType())])
+    seen = PartitionedTable(spark, f"{store_root}/{TRADES_SEEN}", "day", seen_schema)
     bar_schema = B.trade_bars(spark.createDataFrame([], Tb.TRADES)).withColumn("day", F.lit(0)).schema
     bars = PartitionedTable(spark, f"{store_root}/{TRADE_BARS}", "day", bar_schema)
 
@@ -77,17 +75,11 @@ def stream_trade_bars(spark: SparkSession, trades: DataFrame, store_root: str, c
         last = bars.meta().get(MICRO_BATCH)
         if last is not None and int(last) >= batch_id:
             return
-        batch = batch.withColumn("day", _utc_day("trade_time")).persist()
-        seen = store.read(TRADES_SEEN)
-        fresh = batch.dropDuplicates(["trade_id"]).join(
-            Mg.stored_key_hits(seen, batch, ["day", "trade_id"]), ["day", "trade_id"], "left_anti"
-        )
-        store.append(TRADES_SEEN, fresh.select(*seen_schema.fieldNames()), partition_by=["day"])
-        days = batch.select("day").distinct()
-        day_trades = store.read(TRADES_SEEN).join(days, "day", "left_semi").drop("day")
-        rebuilt = B.trade_bars(day_trades).withColumn("day", _utc_day("open_time"))
+        batch = materialise(batch.withColumn("day", _utc_day("trade_time")))
+        day_trades = materialise(seen.read(like=batch).unionByName(batch).dropDuplicates(["day", "trade_id"]))
+        seen.commit({}, day_trades)
+        rebuilt = B.trade_bars(day_trades.drop("day")).withColumn("day", _utc_day("open_time"))
         bars.commit({MICRO_BATCH: batch_id}, rebuilt)
-        batch.unpersist()
 
     run_available(trades, handle, checkpoint)
     return bars.read().drop("day")
@@ -170,7 +162,6 @@ def stream_trend_features(spark: SparkSession, klines: DataFrame, store_root: st
 # --- bulletin files as they land ----------------------------------------------------------
 
 BULLETIN_RESULTS = "bulletin_results"
-BULLETIN_CLAIMS = "bulletin_claims"  # files that the stream has begun to load
 
 
 def stream_bulletins(spark: SparkSession, listings: DataFrame,
@@ -180,8 +171,9 @@ def stream_bulletins(spark: SparkSession, listings: DataFrame,
     """Load bulletin files as their listings arrive, each file exactly once.
 
     Files of one micro-batch are decided as if loaded one at a time in order
-    of (modified_at, file_name); files already logged are never read; a replay
-    after a restart finishes files left in processing without inserting twice.
+    of (modified_at, file_name); files already logged are never read.  A stop at
+    any step changes nothing: the repeated micro-batch goes on with the files and
+    decisions that it had written.
     ``cells`` is a cell table, or a function decoding the cells of a listing
     (e.g. :func:`pricetide.sources.landed.decode_listed_files` over a
     :func:`~pricetide.sources.landed.landing_stream`).
@@ -190,23 +182,13 @@ def stream_bulletins(spark: SparkSession, listings: DataFrame,
     Pb.ensure_bulletin_tables(store)
     schema = "file_name string, status string, row_count int, skipped int, rejected int, archived boolean"
     store.create_if_absent(BULLETIN_RESULTS, spark.createDataFrame([], schema).schema)
-    store.create_if_absent(BULLETIN_CLAIMS, spark.createDataFrame([], "file_name string").schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _done(store, BULLETIN_RESULTS, batch_id):
             return
-        log = store.read(Pb.LOG_TABLE)
-        xls = batch.where(F.col("file_name").endswith(".xls"))
-        begun = log.where(F.col("status") == "processing").join(store.read(BULLETIN_CLAIMS), "file_name", "left_semi")
-        files = materialise(
-            Mg.new_files(xls, log).unionByName(xls.join(begun.select("file_name"), "file_name", "left_semi"))
-        )
-        store.append(BULLETIN_CLAIMS, files.select("file_name"))
-        batch_cells = cells(files) if callable(cells) else cells
         result = Pb.load_bulletin_files(
-            spark, files.drop("path") if "path" in files.columns else files, batch_cells, store, now,
-            landing_dir, archive_dir,
-            precedence=("modified_at", "source_file"), sequential=True, count_from_table=True,
+            spark, lambda: Mg.new_files(batch, store.read(Pb.LOG_TABLE)), cells, store, now, landing_dir, archive_dir,
+            precedence=("modified_at", "source_file"), sequential=True, run=f"micro-batch {batch_id}",
         )
         earlier = store.read(BULLETIN_RESULTS).join(result.select("file_name"), "file_name", "left_anti")
         store.commit(BULLETIN_RESULTS, earlier.unionByName(result), {MICRO_BATCH: batch_id})

@@ -141,3 +141,17 @@ def test_resume_finishes_processing_files_without_duplicates(spark):
     tables.commit(Pb.LOG_TABLE, tables.read(Pb.LOG_TABLE).withColumn("status", F.lit("processing")))
     Pb.resume_bulletin_ingestion_job(spark, inputs, store, now)
     assert refused == tables.read(Pb.REJECT_TABLE).count() == 1
+
+
+def test_resume_archives_what_a_stopped_run_had_loaded(spark, tmp_path):
+    write_inputs(spark, f"{tmp_path}/in", {"a.xls": GRID, "b.xls": GRID[:-1], "c.xls": [["made-up", "other title"]]})
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("a.xls", "b.xls", "c.xls"):
+        (landing / name).write_text("made-up test text")
+    now = dt.datetime(2024, 3, 6)
+    # The first run has no folder to archive to, as if it had stopped before its moves.
+    Pb.ingest_bulletins_job(spark, f"{tmp_path}/in", f"{tmp_path}/store", now)
+    assert Pb.resume_bulletin_ingestion_job(
+        spark, f"{tmp_path}/in", f"{tmp_path}/store", now, landing_dir=str(landing), archive_dir=f"{tmp_path}/archive").count() == 0
+    assert sorted(os.listdir(f"{tmp_path}/archive")) == ["a.xls", "b.xls"] and os.listdir(landing) == ["c.xls"]

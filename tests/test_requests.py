@@ -72,3 +72,26 @@ def test_bodies_that_only_lenient_readers_accept_are_refused(spark):
     assert got[2] in ("bad_bar", "bad_json") and got[3] == got[4] == "bad_json" and got[5] == "ok"
     closes = {(r.request_id, r.pos): r.close for r in scan_requests(frame(spark, bodies[:2])).collect()}
     assert closes[0, 3] is None and closes[1, 3] is None
+
+
+def test_quoted_bars_are_refused_and_quotes_elsewhere_are_not(spark):
+    """Made-up bodies: bars sent as texts, and a note that only looks like one."""
+    data = bars(32)
+    quoted = json.dumps({"data": [json.dumps(b) for b in data]})
+    one = json.dumps({"data": [*data[:31], " " + json.dumps(data[31])]})
+    note = json.dumps({"note": "{", "data": [dict(b, note='{"open": 1}') for b in data]})
+    requests = frame(spark, [quoted, one, note])
+    assert {r.request_id: r.status for r in validate_requests(requests).collect()} == {0: "bad_bar", 1: "bad_bar", 2: "ok"}
+    closes = {(r.request_id, r.pos): r.close for r in scan_requests(requests).collect()}
+    assert all(closes[0, k] is None and closes[2, k] == b["close"] for k, b in enumerate(data))
+    assert closes[1, 30] == data[30]["close"] and closes[1, 31] is None
+    assert [r.request_id for r in last_feature_rows(requests).collect()] == [2]
+
+
+def test_times_beyond_the_calendar_are_null_and_stop_nothing(spark):
+    nanoseconds = [dict(b, open_time=b["open_time"] * 1_000_000) for b in bars(31)]
+    microseconds = [dict(b, open_time=b["open_time"] * 1_000) for b in bars(31)]
+    requests = frame(spark, [json.dumps({"data": d}) for d in (nanoseconds, microseconds, bars(31))])
+    assert {r.status for r in validate_requests(requests).collect()} == {"ok"}
+    times = {r.request_id: r.open_time for r in last_feature_rows(requests).collect()}
+    assert times[0] is None and times[1] is None and times[2] is not None

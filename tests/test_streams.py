@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from oracle import assert_same, spark_frame
 from pricetide.operators import bars as B
 from pricetide.operators import indicators as I
+from pricetide.plans import bulletins as Pb
 from pricetide.plans import feed as Pf
+from pricetide.sources import landed
 from pricetide.sources import tables as Tb
+from pricetide.sources.store import PartitionedTable, TableStore
 from pricetide.streaming import jobs
+from test_bulletin_load import GRID, TITLE
 
 
 def land(spark, df, order, chunks=3, path=None, upto=None):
@@ -99,10 +103,66 @@ def test_price_feed_stream_equals_resume_job(spark, sf0001):
         map(tuple, want.select(*cols).collect()), key=str)
 
 
-def test_bulletin_stream_over_a_landing_folder(spark):
-    from pricetide.sources import landed
-    from test_bulletin_load import GRID, TITLE
+def export_to(landing, name, grid):
+    with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
+        for row in grid:
+            fh.write(",".join("" if v is None else f'"{v}"' for v in row) + "\n")
+
 
+def test_a_bulletin_stream_stopped_after_any_write_ends_like_one_that_was_not(spark, monkeypatch):
+    inputs = tempfile.mkdtemp(prefix="stream-inputs-")
+    spark.createDataFrame([], Tb.INGESTION_LOG).write.parquet(f"{inputs}/ingestion_log.parquet")
+    spark.createDataFrame([], Tb.WHOLESALE_PRICES).write.parquet(f"{inputs}/wholesale_prices.parquet")
+    left = [None]  # writes until the next stop
+
+    def counted(write):
+        def wrapped(*args, **options):
+            result = write(*args, **options)
+            if left[0] is not None:
+                left[0] -= 1
+                if left[0] == 0:
+                    raise RuntimeError("stopped for the test")
+            return result
+        return wrapped
+
+    for owner, name in ((TableStore, "commit"), (TableStore, "append"), (PartitionedTable, "commit"), (Pb, "move_file")):
+        monkeypatch.setattr(owner, name, counted(getattr(owner, name)))
+
+    def ended(writes):
+        """Results, log, prices, refused rows and archive; True if the stream was stopped on the way."""
+        base = tempfile.mkdtemp(prefix="stopped-stream-")
+        landing, archive, root = (os.path.join(base, d) for d in ("landing", "archive", "store"))
+        os.makedirs(landing)
+        export_to(landing, "a.xls", GRID)
+        export_to(landing, "b.xls", GRID[:-1])
+
+        def run():
+            return jobs.stream_bulletins(spark, landed.landing_stream(spark, landing), lambda f: landed.decode_listed_files(spark, f),
+                                         inputs, root, f"{base}/ck", dt.datetime(2024, 3, 6), landing, archive)
+
+        left[0], stopped = writes, False
+        try:
+            result = run()
+        except Exception as error:
+            assert "stopped for the test" in str(error)
+            left[0], stopped = None, True
+            result = run()
+        left[0] = None
+        store = TableStore(spark, root, seed=inputs, schemas=Tb.SCHEMAS)
+        tables = (result, store.read(Pb.LOG_TABLE), Pb.read_prices(store), store.read(Pb.REJECT_TABLE))
+        return [sorted(map(str, t.collect())) for t in tables] + [sorted(os.listdir(archive)), os.listdir(landing)], stopped
+
+    whole, _ = ended(None)
+    assert len(whole[0]) == 2 and whole[4] == ["a.xls", "b.xls"] and not whole[5]
+    writes, stopped = 0, True
+    while stopped:
+        writes += 1
+        found, stopped = ended(writes)
+        assert found == whole, writes
+    assert writes > 10
+
+
+def test_bulletin_stream_over_a_landing_folder(spark):
     base = tempfile.mkdtemp(prefix="landing-stream-")
     landing, archive, store, inputs = (os.path.join(base, d) for d in ("landing", "archive", "store", "in"))
     os.makedirs(landing)
@@ -110,9 +170,7 @@ def test_bulletin_stream_over_a_landing_folder(spark):
     spark.createDataFrame([], Tb.WHOLESALE_PRICES).write.parquet(f"{inputs}/wholesale_prices.parquet")
 
     def export(name, grid):
-        with open(os.path.join(landing, name), "w", encoding="utf-8") as fh:
-            for row in grid:
-                fh.write(",".join("" if v is None else f'"{v}"' for v in row) + "\n")
+        export_to(landing, name, grid)
 
     export("a.xls", GRID)
     with open(os.path.join(landing, "b.xls"), "wb") as fh:
