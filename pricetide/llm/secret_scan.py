@@ -8,6 +8,7 @@ drops another, so the entropy is kept up to date from two counts.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ KNOWN_FORMS = {
     "hex": (r"(?<![0-9a-f])[0-9a-f]{16,}", 0, 16, ("",)),
 }
 WINDOW = 20
+#: Places of so many matches are summed up in one list before they are added to the others.
+SUMMED_AT_ONCE = 1000
 #: A candidate: characters of keys and the signs that join words.  Long runs without a digit are words.
 CANDIDATE = (
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{20})(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]+"
@@ -47,22 +50,44 @@ CLASSES = {
 ALLOWED = (r"(?i)example|sample|dummy|placeholder", r"^[0-9_=-]+$", r"^([A-Za-z]+[/_=-]+)*[A-Za-z]+[/_=-]*[0-9]{0,4}$")
 
 
-def _matches(text: Column, pattern: str, parts: tuple[str, ...] = ("",)) -> Column:
-    """Leftmost matches that don't overlap, as (start, end, match), from the texts between them."""
-    found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
-    between = F.transform(F.split(text, pattern, -1), lambda s: F.length(s))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans"))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once and not again wherever a function of each element names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _placed(pairs: Column) -> Column:
+    """Matches with the lengths of the texts before them, as (start, end, match).
+
+    Running sums are made for some matches at a time, so that no long list is copied for each one.
+    """
+    none = F.array().cast("array<int>")
 
     def add(state: Column, pair: Column) -> Column:
-        begin = state["at"] + pair["gap"]
-        end = begin + F.length(pair["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        start = state["at"] + pair["gap"]
+        return F.struct((start + pair["size"]).alias("at"), F.concat(state["starts"], F.array(start)).alias("starts"))
+
+    def add_some(state: Column, first: Column) -> Column:
+        return F.aggregate(
+            F.slice(pairs, first, SUMMED_AT_ONCE), F.struct(state["at"].alias("at"), none.alias("starts")), add,
+            lambda some: F.struct(some["at"].alias("at"), F.concat(state["starts"], some["starts"]).alias("starts")),
+        )
 
-    pairs = F.transform(found, lambda m, i: F.struct(m.alias("match"), F.get(between, i).alias("gap")))
-    spans = F.aggregate(pairs, start, add, lambda state: state["spans"])
+    parts = F.sequence(F.lit(1), F.size(pairs) + 1, F.lit(SUMMED_AT_ONCE))
+    starts = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("starts")), add_some, lambda state: state["starts"])
+    return F.zip_with(pairs, starts, lambda pair, start: F.struct(
+        start.alias("start"), (start + pair["size"]).alias("end"), pair["match"].alias("match")
+    ))
+
+
+def _matches(text: Column, pattern: str, parts: tuple[str, ...] = ("",)) -> Column:
+    """Leftmost matches that don't overlap, as (start, end, match), from the texts between them."""
+    found = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
+    pairs = F.zip_with(found, F.split(text, pattern, -1), lambda match, before: F.struct(
+        match.alias("match"), F.length(match).alias("size"), F.length(before).alias("gap")
+    ))
+    spans = _once(F.filter(pairs, lambda pair: pair["match"].isNotNull()), _placed)
     possible = reduce(Column.__or__, [F.contains(text, F.lit(part)) for part in parts])
-    return F.when(possible & text.rlike(pattern), spans).otherwise(start["spans"])
+    return F.when(possible & text.rlike(pattern), spans).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
 
 
 def _part(n: Column) -> Column:
@@ -74,7 +99,7 @@ def _high_entropy(candidate: Column, characters: str, least: float) -> Column:
     """(first, last): starts of the first and the last window that reach the entropy, or nulls."""
     codes = F.transform(F.split(candidate, "(?!$)"), lambda c: F.position(c, F.lit(characters)) - 1)
     start = F.struct(
-        F.array_repeat(F.lit(0), len(characters)).alias("counts"), F.lit(0.0).alias("total"),
+        F.lit(1 - WINDOW).alias("at"), F.array_repeat(F.lit(0), len(characters)).alias("counts"), F.lit(0.0).alias("total"),
         F.lit(None).cast("int").alias("first"), F.lit(None).cast("int").alias("last"),
     )
 
@@ -87,19 +112,17 @@ def _high_entropy(candidate: Column, characters: str, least: float) -> Column:
         counts = F.transform(
             state["counts"], lambda n, k: n + F.when(k == new, 1).otherwise(0) - F.when(k == old, 1).otherwise(0)
         )
-        high = (step["at"] >= 0) & (math.log2(WINDOW) - total / WINDOW >= least)
+        at = state["at"]
+        high = (at >= 0) & (math.log2(WINDOW) - total / WINDOW >= least)
         return F.struct(
-            counts.alias("counts"), total.alias("total"),
-            F.when(state["first"].isNull() & high, step["at"]).otherwise(state["first"]).alias("first"),
-            F.when(high, step["at"]).otherwise(state["last"]).alias("last"),
+            (at + 1).alias("at"), counts.alias("counts"), total.alias("total"),
+            F.when(state["first"].isNull() & high, at).otherwise(state["first"]).alias("first"),
+            F.when(high, at).otherwise(state["last"]).alias("last"),
         )
 
-    steps = F.transform(
-        codes,
-        lambda c, i: F.struct(
-            c.alias("new"), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1).alias("old"), (i - WINDOW + 1).alias("at")
-        ),
-    )
+    # The character that leaves the window comes from the same list, moved by a window's length.
+    leaving = F.concat(F.array_repeat(F.lit(-1), WINDOW), codes)
+    steps = F.filter(F.zip_with(codes, leaving, lambda new, old: F.struct(new.alias("new"), old.alias("old"))), lambda s: s["new"].isNotNull())
     return F.aggregate(steps, start, slide, lambda state: F.struct(state["first"].alias("first"), state["last"].alias("last")))
 
 
@@ -124,6 +147,12 @@ def find_secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
         )
         spans.append(F.transform(found, lambda m: _named(kind, order, m["start"], m["end"])))
     candidates = F.filter(_matches(text, CANDIDATE), lambda m: ~m["match"].rlike("|".join(allowed)))
+    return F.array_sort(F.concat(*spans, _once(candidates, _high_spans)))
+
+
+def _high_spans(candidates: Column) -> Column:
+    """Spans of high entropy within the candidates, class by class."""
+    spans = []
     for order, (kind, (pattern, characters, least)) in enumerate(CLASSES.items(), len(KNOWN_FORMS)):
         runs = F.flatten(F.transform(candidates, lambda c: F.transform(
             _matches(c["match"], pattern), lambda m: F.struct((c["start"] + m["start"]).alias("start"), m["match"].alias("match"))
@@ -136,7 +165,7 @@ def find_secrets(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
         spans.append(F.transform(
             high, lambda w: _named(kind, order, w["start"] + w["high"]["first"], w["start"] + w["high"]["last"] + WINDOW)
         ))
-    return F.array_sort(F.concat(*spans))
+    return F.concat(*spans)
 
 
 def _written(spans: Column) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import string
+import time
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -49,6 +51,37 @@ def test_secrets(spark):
     assert found == texts | {None: ""}
 
 
+def test_known_forms_equal_plain_patterns(spark):
+    # Texts made up at random from parts of keys.
+    values = random.Random(2)
+    parts = ["password", "Token", "API_key", "secret=", ": ", "='", "AKIA", "AKIAZ9", "é", "\n", "0a1b2c3d", "ffffffffffffffff", "XyZ-12345", "QWERTY123456", " ", "="]
+    rows = ["".join(values.choices(parts, k=values.randrange(40))) for _ in range(600)]
+    patterns = {
+        "assign": (r"""(?:(?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 12),
+        "access": (r"AKIA[A-Z0-9]+", 0, 18), "hex": (r"[0-9a-f]+", 0, 16),
+    }
+    spans = F.transform(F.filter(find_secrets(F.col("text")), lambda s: s["order"] < 3), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    found = spark.createDataFrame([(t,) for t in rows], "text string").select("text", spans.alias("found")).collect()
+    for row in found:
+        wanted = [
+            (m.start(), order, f"{kind}:{m.start()}:{m.end()}")
+            for order, (kind, (pattern, group, least)) in enumerate(patterns.items())
+            for m in re.finditer(pattern, row.text) if len(m[group]) >= least
+        ]
+        assert row.found == [name for *_, name in sorted(wanted)]
+    assert sum(len(row.found) for row in found) > 1000
+
+
+def test_many_hashes_and_a_very_long_key_take_seconds(spark):
+    # A made-up list of checksums and a made-up key.
+    values = random.Random(6)
+    hashes = "\n".join(f"{k} {values.getrandbits(128):032x}" for k in range(20_000))
+    key = "".join(values.choices(string.ascii_letters + string.digits, k=200_000))
+    started = time.monotonic()
+    found = spark.createDataFrame([(hashes,), (key,)], "text string").select(F.size(find_secrets(F.col("text"))).alias("n")).collect()
+    assert [r.n for r in found] == [20_000, 1] and time.monotonic() - started < 60
+
+
 def test_random_keys_of_every_class_are_found_beside_identifiers(spark):
     # Keys made up at random for the test.
     values, lower, upper = random.Random(8), string.ascii_lowercase, string.ascii_uppercase
