@@ -37,7 +37,11 @@ WORD_CUT_STEP = 32
 BLOCK_TOKENS = 1_000_000
 #: The split pattern that belongs to the byte-level vocabularies.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_KNOWN_WORDS = 400_000
+#: Remembered are so many words at most, of at most this length, and with so many ids.
+_KNOWN_WORDS, _KNOWN_CHARS, _KNOWN_IDS = 400_000, 64, 8_000_000
+#: A run of white space, as the split pattern sees it, that is too long to be searched with it.
+_LONG_BLANKS = 10_000
+_LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{%d,}" % _LONG_BLANKS)
 _BLANK_BEFORE_BLANK = re.compile(r" (?!\S)")
 _WORD_STARTS = re.compile(r" (?=\S)")
 
@@ -52,6 +56,7 @@ class Tokenizer:
     def __init__(self, vocabulary: bytes) -> None:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.unsplit = tiktoken.Encoding("unsplit", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self._forget()
 
     def _forget(self) -> None:
@@ -59,15 +64,24 @@ class Tokenizer:
         self.words = _Codes(self, " ")
         self.first_words = _Codes(self, "")
 
+    def _tokens(self, part: str) -> list[int]:
+        """Ids of a part; long runs of white space are taken out, but for the last sign before a word."""
+        ids, done = [], 0
+        for run in _LONG_RUN.finditer(part) if len(part) >= _LONG_BLANKS else ():
+            end = run.end() - (run.end() < len(part))
+            ids += self.encoding.encode_ordinary(part[done : run.start()]) + self.unsplit.encode_ordinary(part[run.start() : end])
+            done = end
+        return ids + self.encoding.encode_ordinary(part[done:])
+
     def add(self, part: str) -> int:
-        self.ids.extend(self.encoding.encode_ordinary(part))
+        self.ids.extend(self._tokens(part))
         self.starts.append(len(self.ids))
         self.ends_sentence.append(part[-1:] in ".!?" or "\n" in part)
         return len(self.ends_sentence) - 1
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For every text its ids and the places right after its sentences."""
-        if len(self.words) > _KNOWN_WORDS:
+        if len(self.words) > _KNOWN_WORDS or len(self.ids) > _KNOWN_IDS:
             self._forget()
         coded = []
         for text in texts:
@@ -75,8 +89,9 @@ class Tokenizer:
             codes = [self.first_words[parts[0]]]
             codes.extend(map(self.words.__getitem__, parts[1:]))
             coded.append(np.array(codes))
-        ids, starts = np.array(self.ids, np.int32), np.array(self.starts)
-        ends_sentence = np.frombuffer(bytes(self.ends_sentence), np.uint8)
+        # Views, not copies; they have to be gone before words are added again.
+        ids, starts = np.frombuffer(self.ids, np.int32), np.frombuffer(self.starts, np.int64)
+        ends_sentence = np.frombuffer(self.ends_sentence, np.uint8)
         out = []
         for codes in coded:
             counts = starts[codes + 1] - starts[codes]
@@ -85,13 +100,15 @@ class Tokenizer:
 
 
 class _Codes(dict):
-    """Numbers of the words met so far, each with the same text before it."""
+    """Numbers of the short words met so far, each with the same text before it."""
 
     def __init__(self, tokenizer: Tokenizer, before: str) -> None:
         self.tokenizer, self.before = tokenizer, before
 
     def __missing__(self, word: str) -> int:
-        self[word] = code = self.tokenizer.add(self.before + word)
+        code = self.tokenizer.add(self.before + word)
+        if len(word) <= _KNOWN_CHARS:
+            self[word] = code
         return code
 
 

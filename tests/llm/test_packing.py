@@ -24,6 +24,19 @@ def test_ids_equal_the_reference_tokenizer():
     assert [ids.tolist() for ids, _ in own.encode(odd)] == [e.ids for e in reference.encode_batch(odd, add_special_tokens=False)]
 
 
+def test_very_long_blanks_and_unspaced_texts():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        own = Tokenizer(file.read())
+    reference = Reference.from_file(f"{folder}/byte_bpe_50k.json")
+    odd = [" " * 1_000_000, "\n" * 1_000_000, "a" + " " * 20_000 + "b \n" + "\n" * 30_000 + "\tc" + " " * 15_000, "x" + "\t " * 10_000 + "y's"]
+    assert [ids.tolist() for ids, _ in own.encode(odd)] == [e.ids for e in reference.encode_batch(odd, add_special_tokens=False)]
+    signs = random.Random(5)
+    for _ in range(40):  # made-up texts without blanks, none like another
+        own.encode(["".join(map(chr, signs.choices(range(0x4E00, 0x9FA5), k=100_000)))])
+    assert len(own.ids) < 9_000_000 and len(own.words) + len(own.first_words) == 0
+
+
 def test_cuts_cost_as_little_as_any():
     values = random.Random(8)
     for _ in range(60):
@@ -47,10 +60,12 @@ def test_every_token_lies_in_one_piece(docs, empty):
     for parts in sequences.values():
         ends = np.cumsum([0] + [length for _, length in sorted(parts)])
         assert [offset for offset, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 256
+    reference = Reference.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     for doc_id, text in texts():
         if doc_id not in (70, None):
             own = sorted(documents[doc_id], key=lambda p: p.start)
             ids = np.frombuffer(b"".join(p.ids for p in own), "<u4")
-            assert len(ids) == own[0].doc_tokens and ids[-1] == 0 and own[0].start == 0
+            assert len(ids) == own[0].doc_tokens and own[0].start == 0
+            assert ids.tolist() == [*reference.encode(text or "", add_special_tokens=False).ids, 0]
     assert len([p for p in documents[None] if p.start == 0]) == 2
     assert pack_documents(empty).count() == 0
