@@ -7,6 +7,8 @@ a DataFrame; all but the last return documents with the same columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,18 @@ from pricetide.llm.quality import ACCEPTED, fit_quality_model, held_out, quality
 from pricetide.session import work_dir
 
 
-def _changed(docs: DataFrame, changed: DataFrame, removed: str) -> DataFrame:
-    """The columns of ``docs``, with lengths brought up to date; documents with nothing left go."""
+def _changed(docs: DataFrame, change: Callable[[DataFrame], DataFrame], removed: str) -> DataFrame:
+    """The columns of ``docs`` after a change of texts, with lengths brought up to date; documents with nothing left go.
+
+    The other columns have plain numbers as names meanwhile, so that none is taken for a result of the change.
+    """
+    numbers = {name: f"_{k}" for k, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
     cut = F.col(removed) > 0
-    found = changed.where(~cut | (F.length(F.trim("text")) > 0))
-    if "n_chars" in docs.columns:
-        found = found.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return found.select(*docs.columns)
+    found = change(docs.withColumnsRenamed(numbers)).where(~cut | (F.length(F.trim("text")) > 0))
+    columns = {name: F.col(numbers.get(name, name)) for name in docs.columns}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(cut, F.length("text")).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return found.select(*[column.alias(name) for name, column in columns.items()])
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +43,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the runs of lines that an earlier document has too."""
-    return _changed(docs, remove_repeated_lines(docs), "removed_lines")
+    return _changed(docs, remove_repeated_lines, "removed_lines")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that they share with the benchmark."""
-    return _changed(docs, remove_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet")), "n_hit")
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _changed(docs, lambda texts: remove_benchmark_passages(texts, benchmark), "n_hit")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide.llm.fm_index import FMIndex
-from pricetide.llm.words import ALPHANUMERIC_WORDS, Words, find_words, ranges, text_bytes, text_slices
+from pricetide.llm.words import ALPHANUMERIC_WORDS, Words, find_words, free_name, ranges, text_bytes, text_slices
 
 PHRASE_WORDS = 10
 #: Every task gets the benchmark; a larger one has to be searched for part by part.
@@ -124,7 +124,8 @@ def remove_benchmark_passages(
     runs of letters, digits and characters beyond ASCII, compared in lower case;
     an item with fewer than ``phrase_words`` words is one phrase.  Null and empty
     texts have no words and stay as they are.  An item without an id is searched
-    for but not listed.  Nothing is shuffled.
+    for but not listed.  A result column gets an underscore if its name is taken.
+    Nothing is shuffled.
     """
     items = benchmark.select(F.col(item_id_column).cast("string"), F.col(item_text_column))
     size = items.agg(F.sum(F.octet_length(item_text_column))).first()[0] or 0
@@ -132,8 +133,8 @@ def remove_benchmark_passages(
         raise ValueError(f"the benchmark has {size} bytes; search for parts of at most {BENCHMARK_BYTES}, one after another")
     phrases = docs.sparkSession.sparkContext.broadcast(Phrases([tuple(row) for row in items.collect()], phrase_words))
     added = {"n_words": T.LongType(), "n_hit": T.LongType(), "items": T.ArrayType(T.StringType())}
-    kept = [f for f in docs.schema.fields if f.name not in added]
-    schema = T.StructType(kept + [T.StructField(name, kind) for name, kind in added.items()])
+    kept = docs.schema.fields
+    schema = T.StructType(kept + [T.StructField(free_name(docs, name), kind) for name, kind in added.items()])
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text_column):
@@ -141,7 +142,7 @@ def remove_benchmark_passages(
             columns = [texts if f.name == text_column else batch.column(f.name) for f in kept]
             yield pa.RecordBatch.from_arrays(columns + found, schema.names)
 
-    return docs.select(*[f.name for f in kept]).mapInArrow(searched, schema)
+    return docs.mapInArrow(searched, schema)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricetide.llm.words import find_words, mix, text_slices, window_hashes
+from pricetide.llm.words import find_words, free_name, mix, text_slices, window_hashes
 
 SHINGLE_WORDS = 5
 SAMPLES = 64
@@ -87,10 +87,12 @@ def fingerprint_texts(docs: DataFrame, columns: dict[str, str], samples: int = S
     """``docs`` with each text column that ``columns`` names replaced by the fingerprint column it maps to.
 
     Equal texts have equal fingerprints, in every run.  Null, empty and blank
-    texts have the empty fingerprint.  Other columns and all rows stay.
+    texts have the empty fingerprint.  Other columns and all rows stay; a fingerprint
+    column gets an underscore if another column has its name.
     """
     rest = [f for f in docs.schema.fields if f.name not in columns]
-    schema = T.StructType(rest + [T.StructField(name, T.StringType()) for name in columns.values()])
+    kept = docs.select(*[f.name for f in rest])
+    schema = T.StructType(rest + [T.StructField(free_name(kept, name), T.StringType()) for name in columns.values()])
 
     def fingerprinted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, next(iter(columns))):

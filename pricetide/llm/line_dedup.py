@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.words import find_words, mix, text_bytes, text_slices
+from pricetide.llm.words import find_words, free_name, mix, text_bytes, text_slices
 from pricetide.session import materialise
 
 RUN_LINES = 3
@@ -78,7 +78,8 @@ def remove_repeated_lines(
     null ids last), or further up in its own.  Short lines that stand alone
     among others stay, however common.  A text without repeated lines is
     unchanged, null stays null, and a text with nothing left is empty.  Fully
-    repeated rows all keep the lines that one of them keeps.
+    repeated rows all keep the lines that one of them keeps.  The result column
+    gets an underscore if the name is taken.
     """
     rows = docs.select(
         F.struct("*").alias("doc"), F.xxhash64(id_column, text_column).alias("row"),
@@ -112,7 +113,7 @@ def remove_repeated_lines(
             F.col("doc").withField(text_column, F.when(F.col("cut").isNull(), F.col("text")).otherwise(left)).alias("doc"),
             F.coalesce(F.size("cut"), F.lit(0)).alias("removed"),
         )
-        .select("doc.*", F.col("removed").alias("removed_lines"))
+        .select("doc.*", F.col("removed").alias(free_name(docs, "removed_lines")))
     )
 
 

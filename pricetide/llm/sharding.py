@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricetide.llm.words import free_name
+
 #: Rows are numbered within so many blocks, whose sizes are then added up.
 BLOCKS = 4096
 _ROUNDS = 3
@@ -42,7 +44,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: list[str], seed: int
     Shards differ by one row at most.  Rows are numbered in an order that only
     their ``key`` columns set, so equal tables are shuffled alike whatever their
     files and partitions; nulls are values like others, and rows with equal keys
-    are interchangeable.  Only the columns that are used later are shuffled.
+    are interchangeable.  A result column gets an underscore if its name is taken.  Only the columns that are used later are shuffled.
     """
     keyed = rows.select(F.struct("*").alias("row"), F.struct(*key).alias("key"))
     blocks = keyed.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(BLOCKS)))
@@ -58,7 +60,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key: list[str], seed: int
         .select("row", permuted(F.col("start") + F.col("number"), F.col("total"), seed).alias("place"))
     )
     return placed.select(
-        "row.*", F.pmod("place", F.lit(shards)).cast("int").alias("shard"), F.floor(F.col("place") / shards).alias("slot")
+        "row.*", F.pmod("place", F.lit(shards)).cast("int").alias(free_name(rows, "shard")),
+        F.floor(F.col("place") / shards).alias(free_name(rows, "slot")),
     )
 
 

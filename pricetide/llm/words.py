@@ -151,3 +151,11 @@ def text_rows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "te
     return docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name for a result column beside those of ``docs``: with underscores added while it is taken."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -49,6 +49,7 @@ def test_passages_are_found_and_cut(spark, docs, empty):
     rows = cleaned.join(docs.selectExpr("block", "text AS before"), "block").collect()
     assert {(r.doc_id, r.before): (r.n_words, r.n_hit, r["items"]) for r in rows} == want
     assert all((r.text == r.before) == (r.n_hit == 0) for r in rows)
-    assert remove_benchmark_passages(cleaned, benchmark).where("n_hit > 0").count() == 0
+    again = remove_benchmark_passages(cleaned, benchmark)  # the given columns stay, new ones have names of their own
+    assert again.where("n_hit_ > 0").count() == 0 and again.where("n_hit > 0").count() > 0
     assert remove_benchmark_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
     assert remove_benchmark_passages(empty, benchmark).count() == 0
