@@ -14,13 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.words import find_words, list_column, mix, text_bytes, text_slices
+from pricetide.session import materialise
 
-#: Labelled texts that the model is fitted on at most.
-SAMPLE_ROWS = 12_000
+#: Labelled texts that the model is fitted on at most, and the n-grams that they may have together.
+SAMPLE_ROWS, SAMPLE_FEATURES = 12_000, 40_000_000
 #: Of the sample, every fourth text only serves to turn margins into probabilities.
 HELD_BACK = 4
 ACCEPTED = 0.7
@@ -157,7 +158,8 @@ def _fit_sample(table: pa.Table) -> pa.Table:
 def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, id_column: str = "doc_id", text_column: str = "text") -> QualityModel:
     """A model fitted on at most ``sample_rows`` of the labels (id, quality 0 or 1), chosen by their ids' hashes.
 
-    Labels without an id or quality or without a document are passed over.
+    Of very long texts fewer are taken, so that all have ``SAMPLE_FEATURES`` n-grams
+    at most and fit into one task.  Labels without an id or quality or without a document are passed over.
     """
     chosen = (
         labels.where(f"`{id_column}` IS NOT NULL AND quality IN (0, 1)")
@@ -165,9 +167,14 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
         .orderBy("place", "label").limit(sample_rows)
     )
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    fitted = (
+    sample = materialise(
         texts.join(F.broadcast(chosen), "id").select("place", "label", "text")
         .mapInArrow(_sample_features, "place long, label int, features array<int>")
+    )
+    upto = F.sum(F.size("features")).over(Window.orderBy("place"))
+    beyond = sample.select("place", upto.alias("upto")).where(F.col("upto") > SAMPLE_FEATURES).agg(F.min("place")).first()[0]
+    fitted = (
+        (sample if beyond is None else sample.where(F.col("place") < beyond))
         .groupBy().applyInArrow(_fit_sample, "weights binary, bias double, slope double, shift double").first()
     )
     if fitted is None:

@@ -5,7 +5,7 @@ full window the half window with the smallest hash is selected, so equal full
 windows select equal halves.  Only halves that occur more than once are extended
 to full windows, and only those are compared across the corpus.
 
-Documents are dealt into slices of about a thousand.  A slice sends each hash
+Documents are dealt into slices of about a thousand, or fewer if they are long.  A slice sends each hash
 once, however often it occurs in it, so a passage that a third of the corpus
 repeats costs one entry a slice.
 """
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.words import Words, find_words, list_column, mix, ranges, text_bytes, text_rows, text_slices
 
-#: Documents of a slice, handled together in one task.
-SLICE_DOCS = 1000
+#: Documents of a slice, handled together in one task, and bytes of their texts, about.
+SLICE_DOCS, SLICE_TEXT = 1000, 8_000_000
 #: Slices whose hashes one comparing task gets the share of.
 SLICES_A_BUCKET = 16
 _LAST = np.uint64(2**64 - 1)
@@ -194,7 +194,8 @@ def remove_repeated_passages(
     of fully repeated rows, one keeps its words.
     """
     rows = text_rows(docs, id_column, text_column)
-    slices = max(1, math.ceil(rows.count() / SLICE_DOCS))
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    slices = max(1, math.ceil(count / SLICE_DOCS), math.ceil((size or 0) / SLICE_TEXT))
     buckets = math.ceil(slices / SLICES_A_BUCKET)
     dealt = rows.withColumn("row", F.xxhash64("doc_id", "text")).withColumn("slice", F.pmod("row", F.lit(slices)).cast("long"))
     halves = dealt.groupBy("slice").applyInArrow(lambda t: _half_windows(t, window, buckets), _LEVEL)
