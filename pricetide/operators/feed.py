@@ -197,10 +197,15 @@ def number_inserts(inserts: DataFrame, start: Column) -> DataFrame:
     # Names may be spelt differently in later batches, so they only order rows without a whole key.
     name = F.when(~_key_complete(), F.col("product_name"))
     bucket = F.pmod(F.xxhash64(*KEY, name), F.lit(ID_BUCKETS))
-    block = F.struct(F.col("_insert_batch"), bucket.alias("_b"))
-    order = F.struct("_insert_batch", *KEY, "product_name", "average_price", F.xxhash64(F.struct(*KEY)))
-    numbered = number_series(inserts.withColumn("_order", order), [], "_order", block)
-    return numbered.withColumn("id", (start + F.col("_pos") + 1).cast("bigint")).drop("_pos", "_n", "_order")
+    order = F.struct(*KEY, "product_name", "average_price", F.xxhash64(F.struct(*KEY)))
+    # Rows are numbered within their batch; what earlier batches take is one number for each batch.
+    numbered = number_series(inserts.withColumn("_order", order), ["_insert_batch"], "_order", bucket)
+    earlier = Window.orderBy("_insert_batch").rowsBetween(Window.unboundedPreceding, -1)
+    taken = inserts.groupBy("_insert_batch").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_insert_batch", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_taken")
+    )
+    ids = (start + F.col("_taken") + F.col("_pos") + 1).cast("bigint")
+    return numbered.join(taken, "_insert_batch").withColumn("id", ids).drop("_pos", "_n", "_order", "_taken")
 
 
 def upsert(target: DataFrame, rows: DataFrame, run_time: Column, start_id: Column | None = None) -> DataFrame:
