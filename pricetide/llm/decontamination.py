@@ -18,40 +18,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide.llm.fm_index import FMIndex
-from pricetide.llm.words import ALPHANUMERIC_WORDS, Words, find_words, free_name, ranges, text_bytes, text_slices
+from pricetide.llm.words import ALPHANUMERIC_WORDS, Words, find_words, free_name, mix, ranges, text_bytes, text_slices, window_hashes
 
 PHRASE_WORDS = 10
 #: Every task gets the benchmark; a larger one has to be searched for part by part.
 BENCHMARK_BYTES = 64_000_000
+#: Phrases that an index is searched for in one step.
+SEARCHED_AT_ONCE = 200_000
 
 
 class Phrases:
-    """All phrases of a benchmark as rows of word numbers, with the items that hold them."""
+    """All phrases of a benchmark, each with the set of items that hold it.
+
+    Words have numbers, written once item by item; a phrase is the place where its
+    last word stands.  Before each item -1 fills the places that short items lack.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], phrase_words: int) -> None:
         words = find_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC_WORDS, lower=True)
-        self.known = np.unique(words.hashes)
-        numbers = np.searchsorted(self.known, words.hashes) + 1
-        table, owner = [np.zeros((0, phrase_words), np.int64)], []
-        for k, (start, end) in enumerate(zip(words.offsets[:-1], words.offsets[1:])):
-            own = numbers[start:end]
-            if len(own) >= phrase_words:
-                table.append(np.lib.stride_tricks.sliding_window_view(own, phrase_words))
-            elif len(own):
-                table.append(np.concatenate([np.full(phrase_words - len(own), -1), own])[None, :])
-            owner += [k] * (len(table[-1]) if len(own) else 0)
-        self.table, place = np.unique(np.concatenate(table), axis=0, return_inverse=True)
-        self.sizes = (self.table > 0).sum(axis=1)
-        order = np.argsort(place.reshape(-1), kind="stable")
-        self.item_ids = np.array([item for item, _ in items], object)
-        self.owners = np.array(owner, np.int64)[order]
-        self.owner_counts = np.bincount(place.reshape(-1), minlength=len(self.table))
+        counts, self.before = np.diff(words.offsets), phrase_words - 1
+        self.item_ids, self.known = np.array([item for item, _ in items], object), np.unique(words.hashes)
+        places = np.arange(len(words.hashes)) + self.before * (np.repeat(np.arange(len(items)), counts) + 1)
+        self.numbers = np.full(len(places) + self.before * (len(items) + 1), -1, np.int32)
+        self.numbers[places] = np.searchsorted(self.known, words.hashes) + 1
+        hashes = np.zeros(len(self.numbers), np.uint64)
+        hashes[places] = words.hashes
+
+        n_phrases = np.maximum(counts - self.before, np.minimum(counts, 1))
+        owner = np.repeat(np.arange(len(items)), n_phrases)
+        ends = places[ranges(words.offsets[:-1] + np.minimum(counts, phrase_words) - 1, n_phrases)]
+        _, first, phrase = np.unique(mix(window_hashes(hashes, phrase_words)[ends - self.before]), return_index=True, return_inverse=True)
+        self.ends, self.sizes = ends[first].astype(np.int32), np.minimum(counts, phrase_words)[owner[first]].astype(np.int32)
+        # Phrases of one shared text have the same items, so their set is written once.
+        phrase, owner = np.divmod(np.unique(phrase * max(len(items), 1) + owner), max(len(items), 1))
+        sets, sizes = np.zeros(len(first), np.uint64), np.bincount(phrase, minlength=len(first))
+        np.add.at(sets, phrase, mix(owner.astype(np.uint64) + np.uint64(1)))
+        _, sample, self.owner_set = np.unique(sets, return_index=True, return_inverse=True)
+        self.owner_counts = sizes[sample]
+        self.owners = owner[ranges((np.cumsum(sizes) - sizes)[sample], self.owner_counts)].astype(np.int32)
         self.owner_starts = np.cumsum(self.owner_counts) - self.owner_counts
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """(phrase, first word) of every occurrence within one text."""
         nothing = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if not len(self.table) or not len(words.hashes):
+        if not len(self.ends) or not len(words.hashes):
             return nothing
         at = np.minimum(np.searchsorted(self.known, words.hashes), len(self.known) - 1)
         used = self.known[at] == words.hashes
@@ -70,8 +80,11 @@ class Phrases:
         inside = np.ones(len(places), bool)
         inside[stops] = False
         indexed[inside] = at[places[inside]] + 1
-        phrase, position = FMIndex(indexed).occurrences(self.table)
-        return phrase, places[position]
+        index, rows, found = FMIndex(indexed), np.lib.stride_tricks.sliding_window_view(self.numbers, self.before + 1), []
+        for start in range(0, len(self.ends), SEARCHED_AT_ONCE):
+            phrase, position = index.occurrences(rows[self.ends[start : start + SEARCHED_AT_ONCE] - self.before])
+            found.append((phrase + start, places[position]))
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> str:
@@ -90,9 +103,9 @@ def _search(batch: pa.RecordBatch, phrases: Phrases, text_column: str) -> list[p
     np.add.at(edges, first + phrases.sizes[phrase], -1)
     hit = np.cumsum(edges[:-1]) > 0
     n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[words.offsets])
-    counts = phrases.owner_counts[phrase]
-    doc = np.repeat(np.searchsorted(words.offsets, first, side="right") - 1, counts)
-    pairs = np.unique(np.stack([doc, phrases.owners[ranges(phrases.owner_starts[phrase], counts)]]), axis=1)
+    doc, owner_set = np.unique(np.stack([np.searchsorted(words.offsets, first, side="right") - 1, phrases.owner_set[phrase]]), axis=1)
+    counts = phrases.owner_counts[owner_set]
+    pairs = np.unique(np.stack([np.repeat(doc, counts), phrases.owners[ranges(phrases.owner_starts[owner_set], counts)]]), axis=1)
     items = [[] for _ in range(batch.num_rows)]
     for d, item in zip(*pairs.tolist()):
         if phrases.item_ids[item] is not None:
