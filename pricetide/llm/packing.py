@@ -42,6 +42,7 @@ _KNOWN_WORDS, _KNOWN_CHARS, _KNOWN_IDS = 400_000, 64, 8_000_000
 #: A run of white space, as the split pattern sees it, that is too long to be searched with it.
 _LONG_BLANKS = 10_000
 _LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{%d,}" % _LONG_BLANKS)
+_SENTENCE_ENDS = ("", ".", "!", "?")
 _BLANK_BEFORE_BLANK = re.compile(r" (?!\S)")
 _WORD_STARTS = re.compile(r" (?=\S)")
 
@@ -67,18 +68,12 @@ class Tokenizer:
     def _tokens(self, part: str) -> list[int]:
         """Ids of a part; long runs of white space are taken out, but for the last sign before a word."""
         ids, done = [], 0
-        for run in _LONG_RUN.finditer(part) if len(part) >= _LONG_BLANKS else ():
+        for run in _LONG_RUN.finditer(part):
             end = run.end() - (run.end() < len(part))
             ids += self.encoding.encode_ordinary(part[done : run.start()]) + self.unsplit.encode_ordinary(part[run.start() : end])
             done = end
         return ids + self.encoding.encode_ordinary(part[done:])
 
-    def add(self, part: str) -> int:
-        self.ids.extend(self._tokens(part))
-        self.starts.append(len(self.ids))
-        self.ends_sentence.append(part[-1:] in ".!?" or "\n" in part)
-        return len(self.ends_sentence) - 1
-
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For every text its ids and the places right after its sentences."""
         if len(self.words) > _KNOWN_WORDS or len(self.ids) > _KNOWN_IDS:
@@ -106,8 +101,12 @@ class _Codes(dict):
         self.tokenizer, self.before = tokenizer, before
 
     def __missing__(self, word: str) -> int:
-        code = self.tokenizer.add(self.before + word)
-        if len(word) <= _KNOWN_CHARS:
+        known, part = self.tokenizer, self.before + word
+        known.ids.extend(known.encoding.encode_ordinary(part) if len(part) < _LONG_BLANKS else known._tokens(part))
+        known.starts.append(len(known.ids))
+        known.ends_sentence.append(part[-1:] in _SENTENCE_ENDS or "\n" in part)
+        code = len(known.ends_sentence) - 1
+        if len(part) <= _KNOWN_CHARS:
             self[word] = code
         return code
 
