@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide.operators import bars as B
-from pricetide.operators import feed as Fd
 from pricetide.operators import indicators as I
 from pricetide.operators import merge as Mg
 from pricetide.plans import bulletins as Pb
