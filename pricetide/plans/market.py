@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricetide.operators import bars as B
 from pricetide.operators import indicators as I
+from pricetide.operators import positions as Po
 from pricetide.session import work_dir
 from pricetide.sources import snapshots as S
 from pricetide.sources.tables import read_table
@@ -73,6 +74,11 @@ def trade_delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return B.delivery_lateness(read_table(spark, folder, "trades"))
 
 
+def position_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """How a position bought at each bar's close would have ended: target, stop, timeout or still open."""
+    return Po.position_outcomes(read_table(spark, folder, "trades"))
+
+
 def kline_volume_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol and UTC hour of day, the average share of the day's volume (when each market trades)."""
     return B.volume_profile(_bars(spark, folder))
@@ -147,6 +153,35 @@ SELECT symbol,
 FROM once GROUP BY 1, 2
 """
 
+POSITION_OUTCOMES_SQL = """
+WITH once AS (
+  SELECT DISTINCT symbol, trade_id, trade_time, price FROM trades
+),
+positions AS (
+  SELECT symbol, to_timestamp(floor(epoch(trade_time) / 3600) * 3600) AS open_time,
+         arg_max(price, (epoch_us(trade_time), trade_id)) AS entry_price
+  FROM once GROUP BY 1, 2
+),
+watched AS (
+  SELECT p.*, t.trade_id, t.trade_time, t.price,
+         CASE WHEN t.price >= entry_price * 1.02::DOUBLE THEN 'target' WHEN t.price <= entry_price * 0.98::DOUBLE THEN 'stop' END AS ends
+  FROM positions p LEFT JOIN once t
+    ON t.symbol = p.symbol AND t.trade_time >= open_time + INTERVAL 1 HOUR AND t.trade_time < open_time + INTERVAL 25 HOUR
+),
+found AS (
+  SELECT symbol, open_time, entry_price,
+         first({'outcome': ends, 'at': trade_time, 'price': price} ORDER BY trade_time, trade_id) FILTER (WHERE ends IS NOT NULL) AS hit,
+         last({'at': trade_time, 'price': price} ORDER BY trade_time, trade_id) AS final,
+         open_time + INTERVAL 25 HOUR > (SELECT max(trade_time) FROM trades) AS unfinished
+  FROM watched GROUP BY ALL
+)
+SELECT symbol, open_time, entry_price,
+       coalesce(hit.outcome, CASE WHEN unfinished THEN 'open' ELSE 'timeout' END) AS outcome,
+       CASE WHEN hit IS NOT NULL THEN hit.at WHEN NOT unfinished THEN final.at END AS exit_time,
+       CASE WHEN hit IS NOT NULL THEN hit.price WHEN NOT unfinished THEN final.price END AS exit_price
+FROM found
+"""
+
 _BARS_CTE = """
 bars AS (
   SELECT symbol, make_timestamptz(open_time * 1000) AS open_time,

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same, duck, spark_frame
-from pricetide.plans import bulletins, feed, lab, market, scoring, tracking
+from pricetide.plans import bulletins, feed, lab, market, prices, scoring, tracking
 
 CASES = [
     (market.trade_bars, market.HOURLY_BARS_FROM_TRADES_SQL, ["symbol", "open_time"]),
@@ -21,6 +21,7 @@ CASES = [
     (market.bar_gaps, market.BAR_GAPS_SQL, ["symbol", "gap_start"]),
     (market.kline_volume_profile, market.KLINE_VOLUME_PROFILE_SQL, ["symbol", "hour_of_day"]),
     (market.trade_delivery_lateness, market.TRADE_DELIVERY_LATENESS_SQL, ["symbol", "trade_day"]),
+    (market.position_outcomes, market.POSITION_OUTCOMES_SQL, ["symbol", "open_time"]),
     (market.kline_download_revisions, market.KLINE_REVISIONS_SQL, ["symbol", "open_time"]),
     (market.scan_klines, market.SCAN_KLINES_SQL, ["symbol", "open_time", "fetched_at"]),
     (market.ingest_bars, market.BAR_SNAPSHOT_SQL, ["symbol", "open_time"]),
@@ -51,6 +52,9 @@ CASES = [
     (feed.feed_batch_report, feed.FEED_BATCH_REPORT_SQL, ["batch_id"]),
     (feed.feed_city_coverage, feed.FEED_CITY_COVERAGE_SQL, ["batch_id", "product_code"]),
     (feed.ensure_tables, feed.ENSURE_TABLES_SQL, ["table_name", "position"]),
+    (prices.combined_city_prices, prices.COMBINED_CITY_PRICES_SQL, ["product", "city", "price_date"]),
+    (prices.city_price_index, prices.CITY_PRICE_INDEX_SQL, ["city", "month"]),
+    (prices.suspicious_prices, prices.SUSPICIOUS_PRICES_SQL, ["id"]),
     (lab.quality_gate, lab.QUALITY_GATE_SQL, ["lot_id", "rule_no"]),
     (lab.check_required_columns, lab.CHECK_REQUIRED_COLUMNS_SQL, ["column_name"]),
     (lab.check_nulls, lab.CHECK_NULLS_SQL, ["lot_id", "column_name"]),
