@@ -1,10 +1,12 @@
-"""Jobs over the stored price tables: one view of both, a price index, and prices that look wrong."""
+"""Jobs over city prices: one view of both price tables, a price index, prices that look wrong, and forecasts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetide.operators import city_prices as C
+from pricetide.operators import price_history as Ph
+from pricetide.operators.forecasts import forecast_prices
 from pricetide.sources.tables import read_table
 
 
@@ -23,6 +25,12 @@ def suspicious_prices(spark: SparkSession, folder: str) -> DataFrame:
     return C.find_suspicious_prices(read_table(spark, folder, "feed_prices"))
 
 
+def forecast_city_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Tomorrow's price of every product in every city, with the error of such forecasts so far."""
+    history = Ph.price_history(Ph.delivered_prices(read_table(spark, folder, "feed_records")))
+    return forecast_prices(history.where("to_batch is null"))
+
+
 # Expected results, as DuckDB SQL over the raw tables.
 
 COMBINED_CITY_PRICES_SQL = """
