@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide.llm.fm_index import FMIndex
-from pricetide.llm.words import ALPHANUMERIC_WORDS, Words, find_words, free_name, mix, ranges, text_bytes, text_slices, window_hashes
+from pricetide.llm.words import (
+    ALPHANUMERIC_WORDS, Words, find_words, free_name, list_column, mix, ranges, text_bytes, text_slices, window_hashes,
+)
+from pricetide.session import materialise
 
 PHRASE_WORDS = 10
-#: Every task gets the benchmark; a larger one has to be searched for part by part.
-BENCHMARK_BYTES = 64_000_000
+#: Every task gets the benchmark; a larger one is searched for in parts, one after another.
+PART_BYTES = 64_000_000
 #: Phrases that an index is searched for in one step.
 SEARCHED_AT_ONCE = 200_000
 
@@ -93,42 +96,57 @@ def _cut(text: bytes, starts: np.ndarray, ends: np.ndarray) -> str:
     return b"".join(text[a:b] for a, b in kept).decode()
 
 
-def _search(batch: pa.RecordBatch, phrases: Phrases, text_column: str) -> list[pa.Array]:
-    """The texts without benchmark passages, words, hit words and items of every document."""
-    texts = batch.column(text_column)
-    words = find_words(texts, ALPHANUMERIC_WORDS, lower=True)
+def _search(texts: pa.Array, words: Words, phrases: Phrases) -> tuple[np.ndarray, list[set[str]]]:
+    """Which words lie inside a phrase, and the items of every document."""
     phrase, first = phrases.find(words)
     edges = np.zeros(len(words.hashes) + 1, np.int64)
     np.add.at(edges, first, 1)
     np.add.at(edges, first + phrases.sizes[phrase], -1)
-    hit = np.cumsum(edges[:-1]) > 0
-    n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[words.offsets])
     doc, owner_set = np.unique(np.stack([np.searchsorted(words.offsets, first, side="right") - 1, phrases.owner_set[phrase]]), axis=1)
     counts = phrases.owner_counts[owner_set]
     pairs = np.unique(np.stack([np.repeat(doc, counts), phrases.owners[ranges(phrases.owner_starts[owner_set], counts)]]), axis=1)
-    items = [[] for _ in range(batch.num_rows)]
+    items = [set() for _ in range(len(texts))]
     for d, item in zip(*pairs.tolist()):
         if phrases.item_ids[item] is not None:
-            items[d].append(phrases.item_ids[item])
-    items = [sorted(set(found)) for found in items]
+            items[d].add(phrases.item_ids[item])
+    return np.cumsum(edges[:-1]) > 0, items
+
+
+def _without(texts: pa.Array, words: Words, hit: np.ndarray, n_hit: np.ndarray) -> pa.Array:
+    """The texts without their hit words and what stands between those."""
     data, offsets = text_bytes(texts)
-    changed = np.flatnonzero(n_hit)
     rest = []
-    for d in changed:
+    for d in np.flatnonzero(n_hit):
         own = slice(words.offsets[d], words.offsets[d + 1])
         flags = np.concatenate([[0], hit[own].astype(np.int8), [0]])
         runs = np.diff(flags)
         starts = words.starts[own][runs[:-1] == 1] - offsets[d]
         ends = words.ends[own][runs[1:] == -1] - offsets[d]
         rest.append(_cut(data[offsets[d] : offsets[d + 1]].tobytes(), starts, ends))
-    if rest:
-        texts = pc.replace_with_mask(texts, pa.array(n_hit > 0), pa.array(rest, texts.type))
-    return [texts, pa.array(np.diff(words.offsets)), pa.array(n_hit), pa.array(items, pa.list_(pa.string()))]
+    return pc.replace_with_mask(texts, pa.array(n_hit > 0), pa.array(rest, texts.type)) if rest else texts
+
+
+def _parts(items: DataFrame, part_bytes: int) -> Iterator[list[tuple[str | None, str | None]]]:
+    """The items in parts of at most ``part_bytes``; only one part at a time is on the driver."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + F.coalesce(F.octet_length("item"), F.lit(0))
+    total, largest = items.agg(F.sum(size), F.max(size)).first()
+    if (largest or 0) > part_bytes:
+        raise ValueError(f"a benchmark item has {largest} bytes; one may have {part_bytes}")
+    n_parts = -(-(total or 0) // part_bytes) or 1
+    if n_parts > 1:
+        items = materialise(items.distinct())
+    while True:
+        part = F.pmod(F.xxhash64("item", "text"), F.lit(n_parts))
+        if n_parts == 1 or items.groupBy(part).agg(F.sum(size).alias("size")).agg(F.max("size")).first()[0] <= part_bytes:
+            break
+        n_parts *= 2
+    for k in range(n_parts):
+        yield [tuple(row) for row in (items.where(part == k) if n_parts > 1 else items).collect()]
 
 
 def remove_benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS, text_column: str = "text",
-    item_id_column: str = "item_id", item_text_column: str = "text",
+    item_id_column: str = "item_id", item_text_column: str = "text", part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """``docs`` with all columns, benchmark passages cut from the text, and what was found.
 
@@ -138,24 +156,47 @@ def remove_benchmark_passages(
     an item with fewer than ``phrase_words`` words is one phrase.  Null and empty
     texts have no words and stay as they are.  An item without an id is searched
     for but not listed.  A result column gets an underscore if its name is taken.
-    Nothing is shuffled.
+
+    Nothing is shuffled.  A benchmark of more than ``part_bytes`` is searched for in
+    parts, so none of its items may be longer.  Each part adds its hits to the stored
+    documents, and passages are cut after the last.
     """
-    items = benchmark.select(F.col(item_id_column).cast("string"), F.col(item_text_column))
-    size = items.agg(F.sum(F.octet_length(item_text_column))).first()[0] or 0
-    if size > BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search for parts of at most {BENCHMARK_BYTES}, one after another")
-    phrases = docs.sparkSession.sparkContext.broadcast(Phrases([tuple(row) for row in items.collect()], phrase_words))
-    added = {"n_words": T.LongType(), "n_hit": T.LongType(), "items": T.ArrayType(T.StringType())}
     kept = docs.schema.fields
-    schema = T.StructType(kept + [T.StructField(free_name(docs, name), kind) for name, kind in added.items()])
-
-    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text_column):
-            texts, *found = _search(batch, phrases.value, text_column)
-            columns = [texts if f.name == text_column else batch.column(f.name) for f in kept]
-            yield pa.RecordBatch.from_arrays(columns + found, schema.names)
-
-    return docs.mapInArrow(searched, schema)
+    added = {"n_words": T.LongType(), "n_hit": T.LongType(), "items": T.ArrayType(T.StringType())}
+    result = T.StructType(kept + [T.StructField(free_name(docs, name), kind) for name, kind in added.items()])
+    hits, found = free_name(docs, "hits"), free_name(docs, "items")
+    between = T.StructType(kept + [T.StructField(hits, T.ArrayType(T.LongType())), T.StructField(found, T.ArrayType(T.StringType()))])
+
+    def search(rows: DataFrame, part: list[tuple[str | None, str | None]], first: bool, last: bool) -> DataFrame:
+        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(part, phrase_words))
+
+        def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches, text_column):
+                texts = batch.column(text_column)
+                words = find_words(texts, ALPHANUMERIC_WORDS, lower=True)
+                hit, items = _search(texts, words, phrases.value)
+                if not first:
+                    earlier = batch.column(hits)
+                    hit[earlier.flatten().to_numpy() + np.repeat(words.offsets[:-1], pc.list_value_length(earlier).to_numpy())] = True
+                    items = [own.union(others) for own, others in zip(items, batch.column(found).to_pylist())]
+                n_hit = np.diff(np.concatenate([[0], np.cumsum(hit)])[words.offsets])
+                items = pa.array([sorted(own) for own in items], pa.list_(pa.string()))
+                columns = {f.name: batch.column(f.name) for f in kept}
+                if last:
+                    columns[text_column] = _without(texts, words, hit, n_hit)
+                    new = [pa.array(np.diff(words.offsets)), pa.array(n_hit), items]
+                else:
+                    places = np.flatnonzero(hit) - np.repeat(words.offsets[:-1], n_hit)
+                    new = [list_column(places, n_hit, pa.int64()), items]
+                yield pa.RecordBatch.from_arrays([*columns.values(), *new], (result if last else between).names)
+
+        return rows.mapInArrow(searched, result if last else between)
+
+    parts = _parts(benchmark.select(F.col(item_id_column).cast("string").alias("item"), F.col(item_text_column).alias("text")), part_bytes)
+    rows, part, first = docs, next(parts), True
+    for following in parts:
+        rows, part, first = materialise(search(rows, part, first, False)), following, False
+    return search(rows, part, first, True)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

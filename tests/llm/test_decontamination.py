@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from conftest import prose, texts
 from pricetide.llm.decontamination import remove_benchmark_passages
@@ -51,5 +52,9 @@ def test_passages_are_found_and_cut(spark, docs, empty):
     assert all((r.text == r.before) == (r.n_hit == 0) for r in rows)
     again = remove_benchmark_passages(cleaned, benchmark)  # the given columns stay, new ones have names of their own
     assert again.where("n_hit_ > 0").count() == 0 and again.where("n_hit > 0").count() > 0
+    in_parts = remove_benchmark_passages(docs, benchmark.union(benchmark), part_bytes=max(len((text or "").encode()) for _, text in items) + 5)
+    assert sorted(in_parts.collect(), key=repr) == sorted(cleaned.collect(), key=repr)
+    with pytest.raises(ValueError):
+        remove_benchmark_passages(docs, benchmark, part_bytes=100)
     assert remove_benchmark_passages(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
     assert remove_benchmark_passages(empty, benchmark).count() == 0
