@@ -24,6 +24,12 @@ def _bars(spark: SparkSession, folder: str) -> DataFrame:
     return B.ingest_bars(read_table(spark, folder, "klines"))
 
 
+def _indicators(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    """Some indicators of every bar; only closing prices are read for them."""
+    table = I.indicator_table(_bars(spark, folder).select("symbol", "open_time", "close"))
+    return table.select("symbol", "open_time", "close", *names)
+
+
 def trade_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly OHLCV bars per symbol from raw trades, each trade counted once."""
     return B.trade_bars(read_table(spark, folder, "trades"))
@@ -37,19 +43,17 @@ def trade_trend_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def sma_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """10- and 30-bar simple moving averages of the close for every bar."""
-    return I.indicator_table(_bars(spark, folder)).select(
-        "symbol", "open_time", "close", "SMA_10", "SMA_30"
-    )
+    return _indicators(spark, folder, "SMA_10", "SMA_30")
 
 
 def rsi_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """Wilder's 14-bar RSI over the whole history of every symbol."""
-    return I.indicator_table(_bars(spark, folder)).select("symbol", "open_time", "close", "RSI")
+    return _indicators(spark, folder, "RSI")
 
 
 def next_hour_labels(spark: SparkSession, folder: str) -> DataFrame:
     """1 when the next bar of the same symbol closes strictly higher, else 0."""
-    return I.indicator_table(_bars(spark, folder)).select("symbol", "open_time", "close", "target")
+    return _indicators(spark, folder, "target")
 
 
 def build_trend_features(spark: SparkSession, folder: str) -> DataFrame:
