@@ -70,7 +70,9 @@ def _summed_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(sums) >= _HELD_GROUPS:
                 yield held()
                 sums.clear()
-    yield held()
+    # Without rows, pandas would take the empty list of terms for numbers.
+    if sums:
+        yield held()
 
 
 def next_step(state: pd.Series, terms: np.ndarray, c: float) -> dict:

@@ -97,6 +97,16 @@ def test_classifier_job_reports_every_lot(spark, tmp_path):
     assert all(found[k].n_train is found[k].accuracy is None for k in (2, 3, 4))
 
 
+def test_a_task_may_pass_on_all_its_groups_before_it_ends(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from pricetide.operators import grouped_fit as G
+
+    monkeypatch.setattr(G, "_HELD_GROUPS", 1)
+    lots = samples(spark, lot=1).unionByName(samples(spark, lot=2)).withColumn("split", F.lit("train"))
+    assert {r.group_id for r in G.fit_groups(lots, "lot_id", Tb.LAB_FEATURES).collect()} == {1, 2}
+
+
 def test_required_columns_come_from_the_file(spark, tmp_path):
     rows = [(1, 7, 13.0, 100.0, 1)]
     spark.createDataFrame(rows, "sample_id long, lot_id long, alcohol double, magnesium double, target int").write.parquet(
