@@ -107,6 +107,21 @@ def test_a_task_may_pass_on_all_its_groups_before_it_ends(spark, monkeypatch):
     assert {r.group_id for r in G.fit_groups(lots, "lot_id", Tb.LAB_FEATURES).collect()} == {1, 2}
 
 
+def test_samples_are_scored_after_many_lots_were_fitted(spark, tmp_path, monkeypatch):
+    import datetime as dt
+
+    from pricetide.operators import grouped_fit as G
+    from pricetide.sources.store import TableStore
+
+    monkeypatch.setattr(G, "_HELD_GROUPS", 1)
+    samples(spark, lot=1).unionByName(samples(spark, lot=2, hue=None)).write.parquet(f"{tmp_path}/lab_samples.parquet")
+    spark.createDataFrame([], Tb.RUNS).write.parquet(f"{tmp_path}/runs.parquet")
+    lab.train_validated_classifier_job(spark, str(tmp_path), f"{tmp_path}/store", dt.datetime(2024, 1, 1))
+    runs = TableStore(spark, f"{tmp_path}/store", seed=str(tmp_path), schemas=Tb.SCHEMAS).read("runs")
+    found = {r.sample_id: r.prediction for r in lab.predict_lab_samples(spark, str(tmp_path), runs).collect()}
+    assert len(found) == 120 and [k for k, p in found.items() if p is None] == [2000]
+
+
 def test_required_columns_come_from_the_file(spark, tmp_path):
     rows = [(1, 7, 13.0, 100.0, 1)]
     spark.createDataFrame(rows, "sample_id long, lot_id long, alcohol double, magnesium double, target int").write.parquet(
